@@ -59,9 +59,9 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ran
     wo = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(wo), F.lit(0))).drop("_size")
-    return (local.join(offsets, [*keys, "_bucket"], "left")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_local", "_offset"))
+    joined = local.join(offsets, [*keys, "_bucket"], "left")
+    return joined.select(*[col(c) for c in df.columns],
+                         (F.col("_offset") + F.col("_local")).cast("long").alias(rank_col))
 
 
 def unit_bucket(u: Column, buckets: int = DEFAULT_SALT_BUCKETS) -> Column:
