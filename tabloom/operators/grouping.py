@@ -64,6 +64,39 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ran
                          (F.col("_offset") + F.col("_local")).cast("long").alias(rank_col))
 
 
+def cumulative_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column,
+                      salt: Column, out_col: str = "_before") -> DataFrame:
+    """Sum of ``weight`` over the rows that come earlier in the group.
+
+    ``salt`` must be an order-preserving bucket of the leading order column,
+    so a hot group is spread over its buckets; a small table of per-bucket
+    totals supplies the offsets.
+    """
+    key_cols = [col(k) for k in keys]
+    staged = df.withColumn("_bucket", salt).withColumn("_w", weight)
+    w = Window.partitionBy(*key_cols, F.col("_bucket")).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = staged.withColumn("_local", F.coalesce(F.sum("_w").over(w), F.lit(0)))
+    sizes = staged.groupBy(*key_cols, F.col("_bucket")).agg(F.sum("_w").alias("_size"))
+    wo = Window.partitionBy(*[F.col(k) for k in keys]).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(wo), F.lit(0))).drop("_size")
+    joined = local.join(offsets, [*keys, "_bucket"], "left")
+    return joined.select(*[col(c) for c in df.columns], (F.col("_offset") + F.col("_local")).alias(out_col))
+
+
+def quantile_bucket(df: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_SALT_BUCKETS
+                    ) -> DataFrame:
+    """Add ``_qb``: an order-preserving bucket of ``value`` inside its group,
+    cut at approximate quantiles (a table of at most groups x buckets numbers)."""
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*[col(k) for k in keys]).agg(
+        F.percentile_approx(col(value), probs, 1000).alias("_bounds"))
+    j = df.join(bounds, list(keys), "left")
+    qb = F.size(F.filter(F.col("_bounds"), lambda b: b < col(value)))
+    return j.withColumn("_qb", qb).drop("_bounds")
+
+
 def unit_bucket(u: Column, buckets: int = DEFAULT_SALT_BUCKETS) -> Column:
     """Range bucket of a value in [0, 1), order-preserving."""
     return F.least(F.floor(u * buckets), F.lit(buckets - 1)).cast("int")

@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -69,7 +70,9 @@ def _norm(v, digits):
     if hasattr(v, "tolist"):
         return tuple(_norm(x, digits) for x in v.tolist())
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
+        return v.date()
     return v
 
 
