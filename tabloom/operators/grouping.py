@@ -90,9 +90,14 @@ def quantile_bucket(df: DataFrame, keys: Sequence[str], value: str, buckets: int
     """Add ``_qb``: an order-preserving bucket of ``value`` inside its group,
     cut at approximate quantiles (a table of at most groups x buckets numbers)."""
     probs = [i / buckets for i in range(1, buckets)]
+    if not keys:
+        df = df.withColumn("_all", F.lit(0))
+        keys = ["_all"]
     bounds = df.groupBy(*[col(k) for k in keys]).agg(
         F.percentile_approx(col(value), probs, 1000).alias("_bounds"))
     j = df.join(bounds, list(keys), "left")
+    if keys == ["_all"]:
+        j = j.drop("_all")
     qb = F.size(F.filter(F.col("_bounds"), lambda b: b < col(value)))
     return j.withColumn("_qb", qb).drop("_bounds")
 

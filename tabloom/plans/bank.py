@@ -10,6 +10,8 @@ from tabloom.functions.columns import col
 from tabloom.operators import metrics, profile
 from tabloom.operators.bayes import GaussianNB
 from tabloom.operators.encode import woe_table
+from tabloom.operators.grouping import quantile_bucket, rank_within
+from tabloom.operators.neighbors import features_array, knn_join, majority_vote
 from tabloom.operators.reshape import crosstab
 from tabloom.operators.scale import yeo_johnson_fit
 from tabloom.sources import read_table
@@ -260,3 +262,72 @@ def bank_gaussian_nb_scores(spark: SparkSession, root: str) -> DataFrame:
     p = model.probability("yes")
     return test.select("call_id", "y", p.alias("p_yes"),
                        F.when(p > 0.5, "yes").otherwise("no").alias("prediction"))
+
+
+def standardised(df: DataFrame, fit_on: DataFrame) -> tuple[DataFrame, "StandardScaler"]:
+    """Add the ten numeric columns standardised on ``fit_on`` as ``features``."""
+    from tabloom.operators.scale import StandardScaler
+    scaler = StandardScaler(NUMERIC).fit(fit_on)
+    return df.withColumn("features", features_array([scaler.column(c) for c in NUMERIC])), scaler
+
+
+def holdout_neighbours(spark: SparkSession, root: str, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Test calls, training calls and the k nearest training calls of each
+    test call in space standardised on training rows."""
+    train, test = mod_split(load(spark, root), "call_id")
+    train_f, scaler = standardised(train, train)
+    test_f = test.withColumn("features", features_array([scaler.column(c) for c in NUMERIC]))
+    nn = knn_join(test_f, train_f, k, "call_id", "call_id", "features")
+    return test_f, train_f, nn
+
+
+def bank_knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    _, _, nn = holdout_neighbours(spark, root, k)
+    return nn.select(F.col("query_id").alias("call_id"), "rank", "neighbor_id", "distance")
+
+
+def bank_knn_vote(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+    test_f, train_f, nn = holdout_neighbours(spark, root, k)
+    lab = nn.join(train_f.select(F.col("call_id").alias("neighbor_id"), F.col("y").alias("ny")), "neighbor_id")
+    uniform = majority_vote(lab, "ny").withColumnRenamed("vote", "vote_uniform")
+    zero = lab.filter(F.col("distance") == 0)
+    has_zero = zero.select("query_id").distinct().withColumn("_z", F.lit(True))
+    weighted = majority_vote(lab.join(has_zero, "query_id", "left").filter(
+        F.col("_z").isNull()), "ny", weight=1.0 / F.col("distance"))
+    weighted = weighted.unionByName(majority_vote(zero, "ny")).withColumnRenamed("vote", "vote_weighted")
+    share = lab.groupBy("query_id").agg(F.avg((F.col("ny") == "yes").cast("double")).alias("p_yes_uniform"))
+    return (test_f.select(F.col("call_id").alias("query_id"), "y")
+            .join(share, "query_id").join(uniform, "query_id").join(weighted, "query_id")
+            .select(F.col("query_id").alias("call_id"), "y", "p_yes_uniform", "vote_uniform", "vote_weighted"))
+
+
+def bank_near_miss(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """NearMiss: keep the 'no' calls closest on average to their k nearest
+    'yes' calls, as many as there are 'yes' calls."""
+    df = load(spark, root)
+    feats, _ = standardised(df, df)
+    yes = feats.filter(F.col("y") == "yes")
+    no = feats.filter(F.col("y") == "no")
+    nn = knn_join(no, yes, k, "call_id", "call_id", "features")
+    md = nn.groupBy(F.col("query_id").alias("call_id")).agg(F.avg("distance").alias("mean_dist"))
+    m = yes.count()
+    md = quantile_bucket(md, [], "mean_dist")
+    ranked = rank_within(md.withColumn("_g", F.lit(0)), ["_g"], [F.col("mean_dist"), F.col("call_id")],
+                         "_rank", salt=F.col("_qb"))
+    kept_no = ranked.filter(F.col("_rank") < m).select("call_id", F.lit("no").alias("y"), "mean_dist")
+    kept_yes = yes.select("call_id", "y", F.lit(None).cast("double").alias("mean_dist"))
+    return kept_yes.unionByName(kept_no)
+
+
+def bank_tomek_links(spark: SparkSession, root: str) -> DataFrame:
+    df = load(spark, root)
+    feats, _ = standardised(df, df)
+    nn = knn_join(feats, feats, 1, "call_id", "call_id", "features", exclude_self=True)
+    first = nn.select(F.col("query_id").alias("a"), F.col("neighbor_id").alias("b"), "distance")
+    mutual = first.alias("x").join(first.alias("z"), (F.col("x.a") == F.col("z.b")) & (F.col("x.b") == F.col("z.a")))
+    labels = df.select("call_id", "y")
+    pairs = (mutual.select(F.col("x.a").alias("a"), F.col("x.b").alias("b"), F.col("x.distance").alias("distance"))
+             .join(labels.withColumnRenamed("call_id", "a").withColumnRenamed("y", "ya"), "a")
+             .join(labels.withColumnRenamed("call_id", "b").withColumnRenamed("y", "yb"), "b"))
+    links = pairs.filter((F.col("ya") == "no") & (F.col("yb") == "yes"))
+    return links.select(F.col("a").alias("removed_id"), F.col("b").alias("kept_id"), "distance")
