@@ -11,6 +11,11 @@ def col(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def safe_div(num: Column, den: Column) -> Column:
     """Division that gives NULL, not an error, on a zero denominator."""
     return F.try_divide(num, den)
@@ -56,6 +61,11 @@ def fit_scalars(df, *aggs) -> dict:
 
     Used for fitted state whose size does not grow with the data (a prior,
     totals, a column maximum); the values re-enter plans as literals.
+    Aggregates may be Columns or SQL expression strings; strings are sent
+    to the JVM in one call, which keeps wide fits cheap to plan.
     """
-    row = df.agg(*aggs).collect()[0]
+    if aggs and all(isinstance(a, str) for a in aggs):
+        row = df.selectExpr(*aggs).collect()[0]
+    else:
+        row = df.agg(*aggs).collect()[0]
     return row.asDict()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import col
+from tabloom.functions.columns import col, quoted
 
 
 def melt(df: DataFrame, id_cols: Sequence[str], value_cols: Sequence[str],
@@ -17,8 +17,8 @@ def melt(df: DataFrame, id_cols: Sequence[str], value_cols: Sequence[str],
     A narrow operator (no shuffle): every input row yields one row per value
     column.  Values are cast to one type first, as ``unpivot`` requires.
     """
-    cast = df.select(*[col(c) for c in id_cols],
-                     *[col(c).cast(value_type).alias(c) for c in value_cols])
+    cast = df.selectExpr(*[quoted(c) for c in id_cols],
+                         *[f"CAST({quoted(c)} AS {value_type}) AS {quoted(c)}" for c in value_cols])
     return cast.unpivot(list(id_cols), list(value_cols), var_name, value_name)
 
 

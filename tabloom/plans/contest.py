@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.functions.columns import col, fit_scalars
+from tabloom.functions.columns import col, fit_scalars, quoted
 from tabloom.functions.distributions import f_pvalue
 from tabloom.functions.hashing import unit_hash, unit_hash_sql
 from tabloom.operators import profile
@@ -31,7 +31,7 @@ def load(spark: SparkSession, root: str, name: str = TRAIN) -> DataFrame:
 
 
 def null_shares(df: DataFrame, cols: list[str]) -> dict[str, float]:
-    r = fit_scalars(df, F.count(F.lit(1)).alias("_n"), *[F.count(col(c)).alias(c) for c in cols])
+    r = fit_scalars(df, "count(1) AS _n", *[f"count({quoted(c)}) AS {quoted(c)}" for c in cols])
     n = r["_n"] or 1
     return {c: 1.0 - r[c] / n for c in cols}
 
@@ -42,18 +42,18 @@ def kept_columns(train: DataFrame, cols: list[str] = FEATURES) -> list[str]:
     return [c for c in cols if shares[c] <= MAX_NULL_SHARE]
 
 
-def _text(c: str, dtype: T.DataType):
-    """A value as text; doubles in shortest decimal form ('7.0')."""
-    x = col(c)
+def _text(c: str, dtype: T.DataType) -> str:
+    """SQL for a value as text; doubles in shortest decimal form ('7.0')."""
+    x = quoted(c)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        integral = (x == F.floor(x)) & (F.abs(x) < 1e16)
-        return F.when(integral, F.format_string("%.1f", x)).otherwise(x.cast("string"))
-    return x.cast("string")
+        return (f"CASE WHEN {x} = floor({x}) AND abs({x}) < 1e16 THEN format_string('%.1f', {x}) "
+                f"ELSE CAST({x} AS STRING) END")
+    return f"CAST({x} AS STRING)"
 
 
 def _long_text(df: DataFrame, cols: list[str], ids: list[str] = ()) -> DataFrame:
     dtypes = {f.name: f.dataType for f in df.schema.fields}
-    wide = df.select(*[col(i) for i in ids], *[_text(c, dtypes[c]).alias(c) for c in cols])
+    wide = df.selectExpr(*[quoted(i) for i in ids], *[f"{_text(c, dtypes[c])} AS {quoted(c)}" for c in cols])
     return wide.unpivot(list(ids), cols, "column", "value")
 
 

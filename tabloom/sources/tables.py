@@ -33,11 +33,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     if not floats:
         return df
-    return df.select([
-        F.nanvl(F.col(f"`{c}`"), F.lit(None).cast(df.schema[c].dataType)).alias(c) if c in floats
-        else F.col(f"`{c}`")
-        for c in df.columns
-    ])
+    # SQL text goes to the JVM in one call; wide tables plan much faster this way.
+    exprs = []
+    for c in df.columns:
+        q = "`" + c.replace("`", "``") + "`"
+        exprs.append(f"nanvl({q}, CAST(NULL AS {df.schema[c].dataType.simpleString()})) AS {q}" if c in floats else q)
+    return df.selectExpr(*exprs)
 
 
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
