@@ -16,6 +16,7 @@ from tabloom.operators.bayes import BernoulliNB
 from tabloom.operators.encode import crossfit_target_encoding, frequency_table
 from tabloom.operators.grouping import rank_within, top_n_per_group, unit_bucket
 from tabloom.operators.reshape import melt
+from tabloom.operators.sampling import stratified_folds
 from tabloom.sources import read_table
 
 TRAIN, TEST = "contest_train", "contest_test"
@@ -346,15 +347,6 @@ def contest_seeded_sample(spark: SparkSession, root: str, fraction: float = 0.1,
 SEEDED_SAMPLE_SQL = f"SELECT id, CAST(y AS INTEGER) AS y FROM contest_train WHERE {unit_hash_sql(SEED, 'id')} < 0.1"
 
 
-def stratified_folds(df: DataFrame, id_col: str, label: str, k: int = 5, seed: int = SEED) -> DataFrame:
-    """Class-balanced folds: rows of each class in seeded-hash order are dealt
-    round-robin, so fold sizes within a class differ by at most one."""
-    u = unit_hash(seed, id_col)
-    staged = df.withColumn("_u", u)
-    ranked = rank_within(staged, [label], [F.col("_u"), col(id_col)], "_rank", salt=unit_bucket(F.col("_u")))
-    return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_u", "_rank")
-
-
 def contest_stratified_folds(spark: SparkSession, root: str, k: int = 5, seed: int = SEED) -> DataFrame:
     train = load(spark, root).select("id", F.col("y").cast("int").alias("y"))
     return stratified_folds(train, "id", "y", k, seed).select("id", "y", "fold")
