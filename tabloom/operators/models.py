@@ -75,9 +75,9 @@ def gbt_regressor(rounds: int = 100, depth: int = 3, rate: float = 0.1, subsampl
                         subsamplingRate=subsample, featureSubsetStrategy=subset, seed=seed, maxBins=64)
 
 
-def decision_tree(max_depth: int = 5, seed: int = 42) -> DecisionTreeClassifier:
+def decision_tree(max_depth: int = 5, seed: int = 42, min_leaf: int = 1) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(featuresCol=VECTOR, labelCol="_label", maxDepth=max_depth, seed=seed,
-                                  impurity="gini", maxBins=64)
+                                  impurity="gini", maxBins=64, minInstancesPerNode=min_leaf)
 
 
 def logistic_regression(n_rows: float, c: float = 1.0, weight: str | None = None,
