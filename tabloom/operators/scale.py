@@ -139,13 +139,13 @@ def yeo_johnson_fit(df: DataFrame, cols: Sequence[str], lo: float = -10.0, hi: f
 class PowerTransformer:
     """Yeo-Johnson with fitted lambdas, then standardisation."""
 
-    def __init__(self, cols: Sequence[str]):
-        self.cols = list(cols)
+    def __init__(self, cols: Sequence[str], lo: float = -10.0, hi: float = 10.0):
+        self.cols, self.lo, self.hi = list(cols), lo, hi
         self.lambdas: dict[str, float] = {}
         self.scaler: StandardScaler | None = None
 
     def fit(self, df: DataFrame) -> "PowerTransformer":
-        fit = yeo_johnson_fit(df, self.cols).collect()
+        fit = yeo_johnson_fit(df, self.cols, self.lo, self.hi).collect()
         self.lambdas = {r["column"]: r["lambda"] if r["lambda"] is not None else 1.0 for r in fit}
         psi = df.select(*[yeo_johnson(col(c).cast("double"), self.lambdas[c]).alias(c) for c in self.cols])
         self.scaler = StandardScaler(self.cols).fit(psi)

@@ -3,6 +3,8 @@ a stand-in call rule and its evaluation, naive Bayes scores."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,3 +333,111 @@ def bank_tomek_links(spark: SparkSession, root: str) -> DataFrame:
              .join(labels.withColumnRenamed("call_id", "b").withColumnRenamed("y", "yb"), "b"))
     links = pairs.filter((F.col("ya") == "no") & (F.col("yb") == "yes"))
     return links.select(F.col("a").alias("removed_id"), F.col("b").alias("kept_id"), "distance")
+
+
+def _nearest_centres(points: DataFrame, centres: np.ndarray, dims: int) -> DataFrame:
+    """Index of and distance to the nearest centre for every point; centres
+    are broadcast when their size is small, otherwise found by the join."""
+    spark = points.sparkSession
+    if centres.size * 8 <= BROADCAST_CENTRES_BYTES:
+        bc = spark.sparkContext.broadcast(centres)
+
+        def assign(batches):
+            for pdf in batches:
+                x = np.stack(pdf["features"].to_numpy())
+                c = bc.value
+                d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(2)
+                idx = d.argmin(1)
+                yield pd.DataFrame({"call_id": pdf["call_id"], "cluster": idx.astype("int64"),
+                                    "dist": np.sqrt(d[np.arange(len(x)), idx]), "features": list(x)})
+        return points.select("call_id", "features").mapInPandas(
+            assign, "call_id long, cluster long, dist double, features array<double>")
+    cdf = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(centres)],
+                                "cluster long, features array<double>")
+    nn = knn_join(points, cdf, 1, "call_id", "cluster", "features")
+    return nn.select(F.col("query_id").alias("call_id"), F.col("neighbor_id").alias("cluster"),
+                     F.col("distance").alias("dist")).join(points.select("call_id", "features"), "call_id")
+
+
+BROADCAST_CENTRES_BYTES = 64 * 1024 * 1024  # larger centre sets are matched by the neighbour join
+
+
+def bank_cluster_centroids(spark: SparkSession, root: str, max_rounds: int = 50) -> DataFrame:
+    """Replace the 'no' calls by as many k-means centres as there are 'yes'
+    calls.  MLlib k-means seeds the centres; Lloyd rounds then run to a
+    fixed point, reseeding any empty cluster at the worst-fitted point."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+    df = load(spark, root)
+    feats, _ = standardised(df, df)
+    yes = feats.filter(F.col("y") == "yes")
+    no = feats.filter(F.col("y") == "no").select("call_id", "features").cache()
+    m = yes.count()
+    dims = len(NUMERIC)
+    km = KMeans(k=m, seed=42, maxIter=30, featuresCol="_v").fit(no.withColumn("_v", array_to_vector("features")))
+    centres = np.array([c for c in km.clusterCenters()], dtype=float)
+    if len(centres) < m:
+        extra = no.orderBy(F.xxhash64("call_id")).limit(m - len(centres)).collect()
+        centres = np.vstack([centres, np.array([r["features"] for r in extra])])
+    for _ in range(max_rounds):
+        assigned = _nearest_centres(no, centres, dims).cache()
+        stats = assigned.groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dims)]).collect()
+        new = centres.copy()
+        seen = set()
+        for r in stats:
+            new[r["cluster"]] = [r[f"m{i}"] for i in range(dims)]
+            seen.add(r["cluster"])
+        empty = [i for i in range(m) if i not in seen]
+        if empty:
+            worst = assigned.orderBy(F.col("dist").desc(), "call_id").limit(len(empty)).collect()
+            for i, r in zip(empty, worst):
+                new[i] = r["features"]
+        shift = float(np.abs(new - centres).max())
+        centres = new
+        assigned.unpersist()
+        if not empty and shift == 0.0:
+            break
+    rows = [("centroid", None, "no", [float(v) for v in c]) for c in centres]
+    cent = spark.createDataFrame(rows, "source string, call_id long, y string, features array<double>")
+    return yes.select(F.lit("original").alias("source"), "call_id", "y", "features").unionByName(cent)
+
+
+def bank_campaign_classifier(spark: SparkSession, root: str, k: int = 7, seed: int = 42) -> DataFrame:
+    """kNN (k = 7, plain vote) and Gaussian naive Bayes on Yeo-Johnson
+    standardised numbers and weight-of-evidence codes, all fitted on the
+    training calls after a z-score screen; test calls are never screened."""
+    from tabloom.operators.encode import apply_level_table
+    from tabloom.operators.sampling import stratified_holdout
+    from tabloom.operators.scale import PowerTransformer, StandardScaler
+    df = stratified_holdout(load(spark, root), "call_id", "y", 0.3, seed)
+    train, test = df.filter(~F.col("_test")).drop("_test"), df.filter("_test").drop("_test")
+    z = StandardScaler(NUMERIC).fit(train)
+    train = train.filter(F.greatest(*[F.abs(z.column(c)) for c in NUMERIC]) < 3).cache()
+    power = PowerTransformer(NUMERIC).fit(train)
+    woe = woe_table(train, STRING, "y", "yes").cache()
+    cols = NUMERIC + STRING
+
+    def prep(d):
+        d = apply_level_table(power.transform(d), woe, STRING, "woe", 0.0)
+        return d.withColumn("features", features_array([F.col(c) for c in cols]))
+
+    tr, te = prep(train).cache(), prep(test).cache()
+    nn = knn_join(te, tr, k, "call_id", "call_id", "features")
+    lab = nn.join(tr.select(F.col("call_id").alias("neighbor_id"), F.col("y").alias("ny")), "neighbor_id")
+    knn_vote = majority_vote(lab, "ny").select(F.col("query_id").alias("call_id"), F.col("vote").alias("prediction"))
+    knn_rows = te.select("call_id", "y").join(knn_vote, "call_id").withColumn("model", F.lit("knn"))
+    nb = GaussianNB(cols, "y").fit(tr)
+    gnb_rows = te.select("call_id", "y", F.when(nb.probability("yes") > 0.5, "yes").otherwise("no").alias("prediction"),
+                         F.lit("gnb").alias("model"))
+    return knn_rows.select("call_id", "model", "y", "prediction").unionByName(
+        gnb_rows.select("call_id", "model", "y", "prediction"))
+
+
+def bank_campaign_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: share of test calls predicted yes and of subscribers reached."""
+    pred = bank_campaign_classifier(spark, root).cache()
+    parts = [metrics.campaign_coverage(pred.filter(F.col("model") == m), "y", "prediction").withColumn(
+        "model", F.lit(m)) for m in ("knn", "gnb")]
+    return parts[0].unionByName(parts[1])

@@ -253,3 +253,61 @@ SELECT CAST(g.bin AS INTEGER) AS bin, (g.bin - 1) / 10 AS lower, g.bin / 10 AS u
   count(*) FILTER (WHERE NOT pos) AS negatives
 FROM range(1, 11) g(bin) LEFT JOIN b ON b.bin = g.bin GROUP BY g.bin
 """
+
+
+def _rain_model(spark: SparkSession, root: str):
+    """Class-balanced logistic model of RainTomorrow trained before 2021."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+
+    from tabloom.operators import models
+    from tabloom.operators.scale import StandardScaler
+    df = load_unique(spark, root)
+    n = fit_scalars(df, F.count(F.lit(1)).alias("n"))["n"]
+    nulls = fit_scalars(df, *[F.count(F.col(c)).alias(c) for c in df.columns])
+    keep = [c for c in df.columns if 1 - nulls[c] / n < 0.35]
+    df = df.select(*keep).filter(F.col("RainTomorrow").isNotNull()).withColumn("_d", parse_date())
+    df = df.withColumn("year", F.year("_d").cast("double")).withColumn("month", F.month("_d").cast("double"))
+    train = df.filter(F.col("_d") < F.lit("2021-01-01").cast("date"))
+    test = df.filter(F.year("_d") == 2021)
+    numeric = [c for c in keep if c in MEASURES] + ["year", "month"]
+    strings = [c for c in keep if c not in MEASURES and c not in ("Date", "RainTomorrow")]
+    means = fit_scalars(train, *[F.avg(c).alias(c) for c in numeric])
+    modes = {}
+    for c in strings:
+        top = train.filter(F.col(c).isNotNull()).groupBy(c).count().orderBy(F.desc("count"), F.col(c)).first()
+        modes[c] = top[0] if top else ""
+
+    def prep(d):
+        d = d.fillna({c: means[c] for c in numeric if means[c] is not None}).fillna(modes)
+        return d.withColumn("_label", (F.col("RainTomorrow") == "Yes").cast("double"))
+
+    tr, te = prep(train), prep(test)
+    scaler = StandardScaler(numeric).fit(tr)
+    tr, te = scaler.transform(tr), scaler.transform(te)
+    idx = [StringIndexer(inputCol=c, outputCol=f"_i_{c}", handleInvalid="keep") for c in strings]
+    ohe = OneHotEncoder(inputCols=[f"_i_{c}" for c in strings], outputCols=[f"_o_{c}" for c in strings],
+                        dropLast=False, handleInvalid="keep")
+    from pyspark.ml.feature import VectorAssembler
+    asm = VectorAssembler(inputCols=numeric + [f"_o_{c}" for c in strings], outputCol=models.VECTOR)
+    tr = models.balanced_weights(tr, "_label")
+    lr = models.logistic_regression(float(tr.count()), 1.0, weight="_weight")
+    fitted = Pipeline(stages=[*idx, ohe, asm, lr]).fit(tr)
+    return fitted, te
+
+
+def rain_tomorrow_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from tabloom.operators import models
+    fitted, te = _rain_model(spark, root)
+    scored = models.positive_probability(fitted.transform(te))
+    return scored.select("Location", F.col("_d").alias("Date"), "RainTomorrow",
+                         F.when(F.col("p1") > 0.5, "Yes").otherwise("No").alias("prediction"),
+                         F.col("p1").alias("probability"))
+
+
+def rain_tomorrow_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Confusion matrix and per-class report of the rain classifier."""
+    from tabloom.operators import metrics
+    pred = rain_tomorrow_classifier(spark, root).cache()
+    return (metrics.confusion_matrix(pred, "RainTomorrow", "prediction", ["No", "Yes"]),
+            metrics.classification_report(pred, "RainTomorrow", "prediction", ["No", "Yes"]))
