@@ -378,3 +378,6 @@ SITE_DAILY_SQL = f"""
 WITH {CURRENT_CTE}
 SELECT site, ds, CAST(sum(views) AS BIGINT) AS views, count(*) AS pages FROM cur GROUP BY site, ds
 """
+
+
+MERGED_CURRENT_SQL = f"WITH {CURRENT_CTE} SELECT page_id, site, ds, views, recorded_at FROM cur"
