@@ -53,10 +53,13 @@ def interpolate(df: DataFrame, keys: Sequence[str], ds: str, value: str, out: st
     """
     t = day_number(col(ds))
     w_prev = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(ds)).rowsBetween(Window.unboundedPreceding, 0)
-    w_next = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(ds)).rowsBetween(0, Window.unboundedFollowing)
+    # The next known value is the last one seen walking backwards: a growing
+    # frame, linear per series (an unbounded-following frame is quadratic).
+    w_next = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(ds).desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
     known = F.when(col(value).isNotNull(), F.struct(t.alias("t"), col(value).cast("double").alias("v")))
     staged = df.withColumn("_prev", F.last(known, ignorenulls=True).over(w_prev)).withColumn(
-        "_next", F.first(known, ignorenulls=True).over(w_next))
+        "_next", F.last(known, ignorenulls=True).over(w_next))
     pt, pv, nt, nv = F.col("_prev.t"), F.col("_prev.v"), F.col("_next.t"), F.col("_next.v")
     lin = F.when(nt == pt, pv).otherwise(pv + (nv - pv) * (t - pt) / (nt - pt))
     filled = (F.when(col(value).isNotNull(), col(value).cast("double"))
