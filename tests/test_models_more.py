@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabloom.operators import metrics
-from tabloom.plans import bank, sales_models, survey, weather
+from tabloom.plans import bank, sales_models, small_tables, weather
 
 
 def test_rain(spark, root):
@@ -40,5 +40,5 @@ def test_campaign(spark, root):
 
 
 def test_pets(spark, root):
-    df = survey.pet_adoption_classifier(spark, root).cache()
+    df = small_tables.pet_adoption_classifier(spark, root).cache()
     assert metrics.balanced_accuracy_value(df, "label", "prediction") >= 0.62

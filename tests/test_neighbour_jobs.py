@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tabloom.plans import housing, survey
+from tabloom.plans import housing, small_tables
 
 
 def _digamma(n):
@@ -12,22 +12,22 @@ def _digamma(n):
 
 
 def test_smote_rows(spark, root):
-    df = survey.clinic_smote_rows(spark, root).toPandas()
+    df = small_tables.clinic_smote_rows(spark, root).toPandas()
     orig = df[df.source == "original"]
     syn = df[df.source == "synthetic"]
     counts = df.Outcome.value_counts()
     assert counts.iloc[0] == counts.iloc[1]
     minority = orig.Outcome.value_counts().idxmin()
     assert (syn.Outcome == minority).all() and syn.patient_id.isna().all()
-    lo = orig[orig.Outcome == minority][survey.CLINIC_FEATURES].min()
-    hi = orig[orig.Outcome == minority][survey.CLINIC_FEATURES].max()
-    assert ((syn[survey.CLINIC_FEATURES] >= lo - 1e-9) & (syn[survey.CLINIC_FEATURES] <= hi + 1e-9)).all().all()
-    again = survey.clinic_smote_rows(spark, root).filter(F.col("source") == "synthetic").toPandas()
-    assert sorted(map(tuple, again[survey.CLINIC_FEATURES].values)) == sorted(map(tuple, syn[survey.CLINIC_FEATURES].values))
+    lo = orig[orig.Outcome == minority][small_tables.CLINIC_FEATURES].min()
+    hi = orig[orig.Outcome == minority][small_tables.CLINIC_FEATURES].max()
+    assert ((syn[small_tables.CLINIC_FEATURES] >= lo - 1e-9) & (syn[small_tables.CLINIC_FEATURES] <= hi + 1e-9)).all().all()
+    again = small_tables.clinic_smote_rows(spark, root).filter(F.col("source") == "synthetic").toPandas()
+    assert sorted(map(tuple, again[small_tables.CLINIC_FEATURES].values)) == sorted(map(tuple, syn[small_tables.CLINIC_FEATURES].values))
 
 
 def test_salary_knn_quality(spark, root):
-    df = survey.salary_knn_estimate(spark, root).toPandas()
+    df = small_tables.salary_knn_estimate(spark, root).toPandas()
     assert len(df) > 0
     assert (abs(df.prediction - df.Salary) / df.Salary).mean() <= 0.08
 
