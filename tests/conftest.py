@@ -112,3 +112,10 @@ def _close(a, b, digits):
         elif x != y:
             return False
     return True
+
+
+@pytest.fixture(autouse=True, scope="module")
+def _release_cache(spark):
+    """Drop cached tables after each test module so one session stays lean."""
+    yield
+    spark.catalog.clearCache()
