@@ -56,7 +56,8 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoc
     ``sizes`` has (source, size, draw), where ``draw`` is a :func:`spread` value of the
     document. All documents are taken ``whole`` times, and those with ``draw <= cutoff``
     once more. The cutoff lies where the words below it come nearest to the fraction
-    of the target. Only the bucket of draws that holds it is sorted.
+    of the target. Only the bucket of draws that holds it is sorted. The plan is a written
+    table, whose known size lets Spark broadcast it unless there are very many sources.
     """
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = (source_targets(sizes, weights, max_epochs).withColumn("whole", F.floor(share + 1e-9))
@@ -75,9 +76,9 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoc
                .withColumn("middle", F.col("start") + F.sum("size").over(so_far) - F.col("size") / 2)
                .groupBy("of").agg(F.max(F.when(F.col("middle") <= F.col("need"), F.col("draw"))).alias("last"),
                                   F.min("draw").alias("first")))
-    return (targets.join(cutoffs, same, "left")
-            .select("source", "source_size", "target", "whole",
-                    F.coalesce("last", F.col("first") - 1, F.lit(-1)).alias("cutoff")))
+    return written(targets.join(cutoffs, same, "left")
+                   .select("source", "source_size", "target", "whole",
+                           F.coalesce("last", F.col("first") - 1, F.lit(-1)).alias("cutoff")), "plan")
 
 
 def times_taken() -> Column:
