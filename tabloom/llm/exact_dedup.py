@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm.common import written
+from tabloom.llm.common import numbered, written
 
 MAX_SLOT_BITS = 20
 
@@ -64,11 +64,6 @@ def slot(bits: int) -> Column:
     return F.shiftrightunsigned("key", 64 - bits)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as (row, number) in a written table; numbers are unique."""
-    return written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "rows")
-
-
 def copy_index(rows: DataFrame, capacity: float = 64e6) -> DataFrame:
     """The index over ``rows`` of :func:`numbered`, with one entry per distinct text.
 
