@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tabloom.llm.common import running_index, spread, written
 
 
+#: Rows up to which a group has one place in its shard's order.
+TOGETHER = 10_000
+
+
 def propagate(members: DataFrame, shards: int, quota: float, rounds: int = 8) -> DataFrame:
     """Shards of linked documents: (part, born, shard).
 
@@ -57,7 +61,8 @@ def balanced_shards(rows: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
     total = rows.count()
     quota = total / shards
     groups = (rows.where("link is not null").groupBy("link").agg(F.count("*").alias("_size")).where("_size > 1")
-              .select(F.col("link").alias("_link"), F.ceil(F.col("_size") / max(1.0, quota / 2)).alias("_parts")))
+              .select(F.col("link").alias("_link"), F.ceil(F.col("_size") / max(1.0, quota / 2)).alias("_parts"),
+                      (F.col("_size") <= TOGETHER).alias("_small")))
     marked = written(rows.join(groups, F.col("link") == F.col("_link"), "left")
                      .withColumn("_part", F.when(F.col("_parts").isNotNull(),
                                                  F.xxhash64("link", F.col("_draw") % F.col("_parts"))))
@@ -65,12 +70,16 @@ def balanced_shards(rows: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
                      .drop("_link", "_parts"), "marked")
     members = (marked.where("_part is not null").groupBy(F.col("_part").alias("part"), F.col("_born").alias("born"))
                .agg(F.count("*").alias("n")))
-    labels = propagate(members, shards, quota, rounds)
-    # Linked rows come first in the order of their shard, so what overflows are rows without links.
+    # A little more than the quota may gather here, as what is over is dealt out evenly below.
+    labels = propagate(members, shards, quota * 1.05, rounds)
+    # Linked rows come first in the order of their shard, so rows without links overflow before them.
+    # Small groups are in one place there and overflow as a whole.
+    order = (F.when(F.col("_part").isNull(), F.shiftright("_draw", 1) + F.lit(2**62))
+             .otherwise(F.shiftright(F.when(F.col("_small"), spread("_part")).otherwise(F.col("_draw")), 1)))
     wished = written(marked.join(labels, (F.col("_part") == F.col("part")) & (F.col("_born") == F.col("born")), "left")
                      .withColumn("_wish", F.coalesce("shard", "_born"))
-                     .withColumn("_order", F.shiftright("_draw", 1) + F.when(F.col("_part").isNull(), F.lit(2**62)).otherwise(0))
-                     .drop("part", "born", "shard", "_part", "_born", "_draw", "_row"), "wished")
+                     .withColumn("_order", order)
+                     .drop("part", "born", "shard", "_part", "_born", "_draw", "_row", "_small"), "wished")
     # One row per shard: its even size, the rows over it and the places left in it.
     every = rows.sparkSession.range(shards).select(F.col("id").cast("int").alias("_shard"))
     before = Window.orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)

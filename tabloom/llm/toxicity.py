@@ -167,7 +167,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int =
     """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     At most ``max_examples`` labelled rows are used, chosen by a hash of their id. This bounds
-    the model; all that is collected comes from them. A term is telling if it is in 1% of the
+    the model; all that is collected comes from them. Examples with equal texts and labels count
+    once, else the words of a text that is copied often would look telling. A term is telling if it is in 1% of the
     toxic examples, at least twice as often toxic as examples are on average, and further from
     that average than chance explains (5 standard deviations). Null labels are left out, null
     texts count as empty. Without examples, or without toxic ones, every score is near 0.
@@ -175,7 +176,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int =
     chosen = (labels.where("toxic is not null").select("doc_id", "toxic")
               .orderBy(spread("doc_id"), "doc_id", "toxic").limit(max_examples))
     examples = written(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                       .join(F.broadcast(chosen), "doc_id").repartition(32), "examples")
+                       .join(F.broadcast(chosen), "doc_id").groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
+                       .repartition(32), "examples")
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     common = term_counts(examples.where("toxic = 1")).where(F.col("n") >= max(2, toxic / 100)).select("term")
     candidates = {row.term for row in common.collect()}
