@@ -25,19 +25,25 @@ WINDOW = 2
 MIN_LINES = 2
 #: One line in so many ends a chunk that is long enough.
 SPACING = 2
+MIXER = 0x9E3779B97F4A7C15
 
 
-def chunks(text: str) -> list[tuple[int, int, int]]:
-    """(start, end, lines) of the chunks, which together make up the text."""
+def line_ends(text: str) -> list[int]:
+    """Where the lines of a text end."""
     ends = [m.end() for m in LINE_END.finditer(text)]
     if not ends or ends[-1] < len(text):
         ends.append(len(text))
+    return ends
+
+
+def chunks(text: str) -> list[tuple[int, int, int]]:
+    """(start, end, lines) of the chunks, which together make up the text."""
     found, start, lines, last, rolling = [], 0, 0, 0, 0
-    for end in ends:
+    for end in line_ends(text):
         # The hash of the line before last is shifted out of the 64 bits.
-        rolling = ((rolling << 64 // WINDOW) + (xxhash.xxh3_64_intdigest(text[last:end].strip()) >> 64 // WINDOW)) % 2**64
+        rolling = (rolling << 64 // WINDOW & 2**64 - 1) + (xxhash.xxh3_64_intdigest(text[last:end].strip()) >> 64 // WINDOW)
         last, lines = end, lines + 1
-        if lines >= MIN_LINES and xxhash.xxh3_64_intdigest(rolling.to_bytes(8)) % SPACING == 0 or end == len(text):
+        if lines >= MIN_LINES and (rolling * MIXER >> 40) % SPACING == 0 or end == len(text):
             found.append((start, end, lines))
             start, lines = end, 0
     return found
@@ -82,8 +88,11 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, marks in zip(batch["doc_id"], batch["text"], batch["cuts"]):
+                if marks is None:
+                    rows.append((doc_id, text, len(line_ends(text)), 0, []))
+                    continue
                 parts, drop, seen = chunks(text), set(), set()
-                for mark in sorted(marks if marks is not None else [], key=lambda m: m["place"]):
+                for mark in sorted(marks, key=lambda m: m["place"]):
                     if not mark["own"] or mark["key"] in seen:
                         drop.add(mark["place"])
                     seen.add(mark["key"])
