@@ -215,7 +215,11 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((v - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins) + 1, F.lit(bins)))
+    # Division rounds: a value on an edge belongs where the returned edges put it.
+    shift = (F.when((F.col("bin") < bins) & (v >= F.col("lo") + F.col("bin") * width), 1)
+             .when((F.col("bin") > 1) & (v < F.col("lo") + (F.col("bin") - 1) * width), -1).otherwise(0))
     counts = (long.join(F.broadcast(rng), "column").withColumn("bin", b.cast("int"))
+              .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.col("bin")).otherwise(F.col("bin") + shift).cast("int"))
               .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = rng.select("column", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     grid = grid.filter((F.col("hi") != F.col("lo")) | (F.col("bin") == 1))

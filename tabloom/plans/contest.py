@@ -16,7 +16,7 @@ from tabloom.operators.bayes import BernoulliNB
 from tabloom.operators.encode import crossfit_target_encoding, frequency_table
 from tabloom.operators.grouping import rank_within, top_n_per_group, unit_bucket
 from tabloom.operators.reshape import melt
-from tabloom.operators.sampling import stratified_folds
+from tabloom.operators.sampling import sample_rows, stratified_folds
 from tabloom.sources import read_table
 
 TRAIN, TEST = "contest_train", "contest_test"
@@ -34,7 +34,7 @@ def load(spark: SparkSession, root: str, name: str = TRAIN) -> DataFrame:
 def null_shares(df: DataFrame, cols: list[str]) -> dict[str, float]:
     r = fit_scalars(df, "count(1) AS _n", *[f"count({quoted(c)}) AS {quoted(c)}" for c in cols])
     n = r["_n"] or 1
-    return {c: 1.0 - r[c] / n for c in cols}
+    return {c: (r["_n"] - r[c]) / n for c in cols}
 
 
 def kept_columns(train: DataFrame, cols: list[str] = FEATURES) -> list[str]:
@@ -339,12 +339,14 @@ CROSSFIT_SQL = _crossfit_sql()
 
 
 def contest_seeded_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
-    """Rows whose seeded hash of the id falls below the fraction."""
-    train = load(spark, root)
-    return train.filter(unit_hash(seed, "id") < fraction).select("id", F.col("y").cast("int").alias("y"))
+    """Exactly round(fraction * rows) rows, first in the order of the id's seeded hash."""
+    return sample_rows(load(spark, root), "id", fraction, seed).select("id", F.col("y").cast("int").alias("y"))
 
 
-SEEDED_SAMPLE_SQL = f"SELECT id, CAST(y AS INTEGER) AS y FROM contest_train WHERE {unit_hash_sql(SEED, 'id')} < 0.1"
+SEEDED_SAMPLE_SQL = f"""
+SELECT id, CAST(y AS INTEGER) AS y FROM contest_train
+QUALIFY row_number() OVER (ORDER BY {unit_hash_sql(SEED, 'id')}, id) <= (SELECT round(0.1 * count(*)) FROM contest_train)
+"""
 
 
 def contest_stratified_folds(spark: SparkSession, root: str, k: int = 5, seed: int = SEED) -> DataFrame:

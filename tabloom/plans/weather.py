@@ -132,7 +132,7 @@ HISTOGRAMS_SQL = "\nUNION ALL\n".join(
   CASE WHEN hi = lo THEN lo ELSE lo + (b - 1) * ((hi - lo) / 10) END AS lower,
   CASE WHEN hi = lo THEN hi WHEN b = 10 THEN hi ELSE lo + b * ((hi - lo) / 10) END AS upper,
   (SELECT count(*) FROM weather_daily WHERE {c} IS NOT NULL AND
-     CASE WHEN hi = lo THEN 1 ELSE least(floor(({c} - lo) / (hi - lo) * 10) + 1, 10) END = b) AS count
+     (hi = lo OR ({c} >= lo + (b - 1) * ((hi - lo) / 10) AND (b = 10 OR {c} < lo + b * ((hi - lo) / 10))))) AS count
 FROM (SELECT min({c}) AS lo, max({c}) AS hi FROM weather_daily), range(1, 11) r(b)
 WHERE lo IS NOT NULL AND (hi <> lo OR b = 1)""" for c in MEASURES)
 
