@@ -132,6 +132,7 @@ def linked_rows(near: np.ndarray) -> np.ndarray:
 def candidate_links(leaves: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """Links (a, b) that connect what the sketches find similar in a leaf, a tree per group."""
     def compare(leaf: pd.DataFrame) -> pd.DataFrame:
+        leaf = leaf.sort_values("node")  # the trees of one group then share their roots, and their links repeat
         values = np.frombuffer(b"".join(leaf["sketch"]), np.uint32).reshape(len(leaf), HASHES)
         same = np.zeros((len(leaf), len(leaf)), np.uint8)
         for column in values.T:
@@ -170,6 +171,7 @@ def exact_links(members: DataFrame, least: float) -> DataFrame:
     ``b`` is a node that it is connected with, or itself. No pairs are listed.
     """
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("node")
         near = similar([shingles(text) for text in group["text"]], least)
         np.fill_diagonal(near, False)
         side, pair = group["side"].to_numpy(), group[["x", "y"]].iloc[0]
