@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,27 @@ from pyspark.sql import functions as F
 from tabloom.session import scratch_path
 
 
+class Recent(dict):
+    """Values by key, made when first asked for, of which only those in use are kept.
+
+    Once there are more than ``size``, :meth:`trim` sets all aside. Those asked for again
+    return, and the next time the others are forgotten. At most about twice ``size`` are held.
+    """
+
+    def __init__(self, size: int, make: Callable | None = None):
+        super().__init__()
+        self.size, self.make, self.aside = size, make, {}
+
+    def __missing__(self, key):
+        value = self[key] = self.aside[key] if key in self.aside else self.make(key)
+        return value
+
+    def trim(self) -> None:
+        if len(self) > self.size:
+            self.aside = dict(self)
+            self.clear()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 

@@ -59,10 +59,9 @@ def token_sets(rows: DataFrame) -> DataFrame:
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingles(text) for text in batch["text"]]
-            yield pd.DataFrame({"number": batch["number"], "doc_id": batch["doc_id"],
-                                "node": [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in sets],
-                                "sketch": [sketch(s).tobytes() for s in sets]})
+            named = [(xxhash.xxh3_128_hexdigest(tokens.tobytes()), sketch(tokens).tobytes())
+                     for tokens in map(shingles, batch["text"])]
+            yield batch[["number", "doc_id"]].assign(node=[node for node, _ in named], sketch=[s for _, s in named])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInPandas(read, f"number long, doc_id {kind}, node string, sketch binary")

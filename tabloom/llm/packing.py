@@ -24,20 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from tabloom.llm.common import running_index, spread, written
+from tabloom.llm.common import Recent, running_index, spread, written
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: The classes of SPLIT among the characters up to U+00FF: lower-case letters, digits and white space.
 LETTERS, NUMBERS, SPACES = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
 LATIN = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{SPACES}{LETTERS}{NUMBERS}]+")
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
 
 
 class Encoder:
     """Token ids of whole texts, equal to those of the tokenizer in ``config`` (its JSON file).
 
-    Words recur, so each is encoded once and kept; the store is emptied when it holds
-    ``WORDS_KEPT`` words. This needs the split pattern above and a text within U+00FF.
+    Words recur, so those in use are kept encoded, about ``WORDS_KEPT`` of them. This needs the split pattern above and a text within U+00FF.
     All other texts and tokenizers take the tokenizer's own path.
     """
 
@@ -55,7 +54,7 @@ class Encoder:
             vocabulary = self.tokenizer.get_vocab()
             self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.kept: dict[str, bytes] = {}
+        self.kept = Recent(WORDS_KEPT)
 
     def learn(self, words: list[str]) -> None:
         """Encode new words in one call; a token with a word end closes each."""
@@ -75,9 +74,8 @@ class Encoder:
         if not plain:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         words = LATIN.findall(text.lower())
-        if len(self.kept) > WORDS_KEPT:
-            self.kept.clear()
-        new = [word for word in set(words) if word not in self.kept]
+        self.kept.trim()
+        new = [word for word in set(words) if word not in self.kept and word not in self.kept.aside]
         if new:
             self.learn(new)
         return np.frombuffer(b"".join(map(self.kept.__getitem__, words)), np.uint32)

@@ -20,11 +20,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm.common import spread, written
+from tabloom.llm.common import Recent, spread, written
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(3, 10)
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 50_000
+VOTES_KEPT = 5_000
 BLOCK = 64
 
 
@@ -46,8 +47,8 @@ class Examples:
         self.strength, self.k = strength, k
         self.terms = {term: i for i, term in enumerate(sorted(strength))}
         self.rarity = np.array([rarity[term] for term in self.terms])
-        self.words: dict[str, str | None] = {}
-        self.votes: dict[tuple, tuple[float, list[int]]] = {}
+        self.words = Recent(WORDS_KEPT, self.strongest_term)
+        self.scores = Recent(VOTES_KEPT, self.score_vector)
         self.curve = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
         self.place = {vector: i for i, vector in enumerate(sorted(groups))}
         self.counts = np.array([groups[v] for v in self.place], dtype=np.int64).reshape(-1, 3)
@@ -63,18 +64,16 @@ class Examples:
             np.maximum.at(self.most[term], at // BLOCK, weights.astype(np.float32) * np.float32(1 + 1e-6))
             self.postings[term] = at, weights, np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK)
 
+    def strongest_term(self, word: str) -> str | None:
+        """The telling term that a word counts as, if any."""
+        return max((term for term in word_terms(word) if term in self.strength), key=self.strength.__getitem__, default=None)
+
     def vector(self, text: str) -> tuple:
         """The telling terms of a text and how often they occur."""
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        found, known = [], self.words
-        for word in WORD.findall(text.lower()):
-            if word not in known:
-                terms = [term for term in word_terms(word) if term in self.strength]
-                known[word] = max(terms, key=self.strength.__getitem__, default=None)
-            if known[word]:
-                found.append(known[word])
-        return tuple(sorted(Counter(found).items()))
+        self.words.trim()
+        found = Counter(map(self.words.__getitem__, WORD.findall(text.lower())))
+        found.pop(None, None)
+        return tuple(sorted(found.items()))
 
     def weights(self, vector: tuple) -> tuple[list[int], np.ndarray]:
         """Term numbers and TF-IDF weights, scaled to length 1."""
@@ -135,15 +134,15 @@ class Examples:
             x, bad, n = np.array(blocks).T
             self.curve = x / n, (bad + 0.05) / (n + 0.1)
 
+    def score_vector(self, vector: tuple) -> tuple[float, list[int]]:
+        vote, evidence = self.vote(vector)
+        # The vote itself keeps a little influence, so that equal steps are still ranked.
+        return 0.999 * float(np.interp(vote, *self.curve)) + 0.001 * vote, evidence
+
     def score(self, text: str) -> tuple[float, list[int]]:
-        vector = self.vector(text)
-        if vector not in self.votes:
-            if len(self.votes) > WORDS_KEPT // 10:
-                self.votes.clear()
-            vote, evidence = self.vote(vector)
-            # The vote itself keeps a little influence, so that equal steps are still ranked.
-            self.votes[vector] = 0.999 * float(np.interp(vote, *self.curve)) + 0.001 * vote, evidence
-        return self.votes[vector]
+        """The probability that a text is toxic, and the ids of its nearest examples."""
+        self.scores.trim()
+        return self.scores[self.vector(text)]
 
 
 def term_counts(examples: DataFrame, wanted: set[str] | None = None) -> DataFrame:
