@@ -10,6 +10,7 @@ import os
 import uuid
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tabloom.functions.columns import fit_scalars, safe_div
 from tabloom.functions.hashing import unit_hash
 from tabloom.operators import metrics, models
 from tabloom.operators.encode import apply_level_table, smoothed_target_table
+from tabloom.operators.tuning import fold_scores
 from tabloom.plans.sales import KEYS, LABEL, REFERENCE_YEAR, load, unify_fat_content
 from tabloom.session import scratch_path
 
@@ -50,7 +52,8 @@ class SalesPipeline:
         }).withColumn("Item_Visibility_Ratio", safe_div(F.col("Item_Visibility"),
                                                         F.coalesce("_vis_mean", F.lit(self.scalars["vis_mean"]))))
 
-    def fit(self, train: DataFrame) -> "SalesPipeline":
+    def fit_features(self, train: DataFrame) -> DataFrame:
+        """Fit all steps before the model and return the training rows ready for it."""
         self.input_schema = train.select(*INPUT_COLUMNS).schema
         nz = train.filter(F.col("Item_Visibility") != 0)
         self.vis_stats = nz.groupBy("Item_Type", "Outlet_Type").agg(F.avg("Item_Visibility").alias("_vis_mean")).cache()
@@ -66,15 +69,18 @@ class SalesPipeline:
         filled = clean.fillna(self.scalars["means"]).fillna(modes)
         self.encoding = smoothed_target_table(filled, CATEGORICAL, LABEL).filter(F.col("level").isNotNull()).cache()
         self.scalars["prior"] = float(fit_scalars(filled, F.avg(LABEL).alias("p"))["p"])
-        ready = self._encode(filled).withColumn("_label", F.col(LABEL).cast("double"))
+        return models.assemble(self._encode(filled).withColumn("_label", F.col(LABEL).cast("double")), self.features)
+
+    def model_to_fit(self) -> Estimator:
         p = self.params
         if self.estimator == "forest":
-            est = models.random_forest_regressor(p.get("trees", 100), p.get("depth", 10), SEED,
-                                                 subset=p.get("subset", "onethird"))
-        else:
-            est = models.gbt_regressor(p.get("rounds", 50), p.get("depth", 3), p.get("learning_rate", 0.1),
-                                       p.get("subsample", 1.0), p.get("max_features", "all"), SEED)
-        self.model = est.fit(models.assemble(ready, self.features))
+            return models.random_forest_regressor(p.get("trees", 100), p.get("depth", 10), SEED,
+                                                subset=p.get("subset", "onethird"))
+        return models.gbt_regressor(p.get("rounds", 50), p.get("depth", 3), p.get("learning_rate", 0.1),
+                                    p.get("subsample", 1.0), p.get("max_features", "all"), SEED)
+
+    def fit(self, train: DataFrame) -> "SalesPipeline":
+        self.model = self.model_to_fit().fit(self.fit_features(train))
         return self
 
     @property
@@ -91,10 +97,13 @@ class SalesPipeline:
         if missing or wrong:
             raise ValueError(f"input does not match the pipeline schema: missing {missing}, wrong type {wrong}")
 
-    def transform(self, df: DataFrame) -> DataFrame:
+    def transform_features(self, df: DataFrame) -> DataFrame:
         self.check_input(df)
         ready = self._encode(self._clean(df).fillna(self.scalars["means"]).fillna(self.scalars["modes"]))
-        return self.model.transform(models.assemble(ready, self.features)).drop(models.VECTOR)
+        return models.assemble(ready, self.features)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(self.transform_features(df)).drop(models.VECTOR)
 
     def save(self, path: str) -> None:
         """Fitted state and input schema as files another job can load."""
@@ -171,16 +180,18 @@ def sales_model_search_runs(spark: SparkSession, root: str, runs_path: str | Non
     folds of item-outlet pairs, each candidate logged as a run; the best is
     refitted on all rows and stored with its input schema."""
     df = load(spark, root).withColumn(
-        "_fold", F.floor(unit_hash(f"{SEED}:folds", F.concat_ws("|", *KEYS)) * k).cast("int")).cache()
+        "_fold", F.floor(unit_hash(f"{SEED}:folds", F.concat_ws("|", *KEYS)) * k).cast("int"))
     runs_path = runs_path or scratch_path(spark, "sales-runs")
+    started = dt.datetime.now(dt.timezone.utc)
+
+    def prepare(train: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+        steps = SalesPipeline("boosting")
+        return steps.fit_features(train).select(models.VECTOR, "_label"), steps.transform_features(held).select(models.VECTOR, LABEL)
+
+    scores = fold_scores(df, "_fold", k, prepare, [SalesPipeline("boosting", p).model_to_fit() for p in SEARCH_GRID],
+                         lambda scored: metrics.regression_metrics(scored, LABEL, "prediction").first()["rmse"])
     rows = []
-    for params in SEARCH_GRID:
-        started = dt.datetime.now(dt.timezone.utc)
-        rmse = []
-        for f in range(k):
-            fit_rows, held = df.filter(F.col("_fold") != f), df.filter(F.col("_fold") == f)
-            scored = SalesPipeline("boosting", params).fit(fit_rows).transform(held)
-            rmse.append(metrics.regression_metrics(scored, LABEL, "prediction").first()["rmse"])
+    for params, rmse in zip(SEARCH_GRID, scores):
         mean, std = float(np.mean(rmse)), float(np.std(rmse))
         log_run(spark, runs_path, params, {"mean_rmse": mean, "std_rmse": std},
                 {"job": "sales_model_search", "started": started.isoformat()})
