@@ -7,6 +7,9 @@ forecast score)."""
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,10 +49,18 @@ def is_valid(df: DataFrame) -> F.Column:
     return F.col("views").isNotNull() & (F.col("views") >= 0)
 
 
-def current_daily(df: DataFrame) -> DataFrame:
-    """Per (page_id, ds), the valid record with the latest recorded_at."""
-    cur = ts.latest_per_key(df.filter(is_valid(df)), KEY, "recorded_at", ["views", "site", "path", "title"])
-    return cur.withColumn("site", clean_site(F.col("site")))
+def current_daily(df: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Per (page_id, ds), the valid record with the latest recorded_at: its views and the columns in ``also``.
+
+    Only the named columns are read and shuffled.
+    """
+    cur = ts.latest_per_key(df.filter(is_valid(df)), KEY, "recorded_at", ["views", *also])
+    return cur.withColumn("site", clean_site(F.col("site"))) if "site" in also else cur
+
+
+def in_year(day: F.Column, year: int) -> F.Column:
+    """Whether a date lies in ``year``, as a range that file statistics can decide."""
+    return day.between(datetime.date(year, 1, 1), datetime.date(year, 12, 31))
 
 
 def current_positive(df: DataFrame) -> DataFrame:
@@ -64,7 +75,7 @@ CURRENT_CTE = """cur AS (
 
 
 def page_views_ingest(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_daily(read_with_schema(spark, table_path(root, TABLE), PAGE_VIEWS_SCHEMA))
+    cur = current_daily(read_with_schema(spark, table_path(root, TABLE), PAGE_VIEWS_SCHEMA), ["site", "path", "title"])
     return cur.select("page_id", "site", "path", "title", "ds", "views", "recorded_at")
 
 
@@ -78,7 +89,7 @@ def ingest_page_views(spark: SparkSession, feed_path: str, out_dir: str) -> dict
     feed = read_with_schema(spark, feed_path, PAGE_VIEWS_SCHEMA)
     reason = F.when(F.col("views").isNull(), "null views").when(F.col("views") < 0, "negative views")
     bad = feed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    cur = current_daily(feed).select("page_id", "site", "path", "title", "ds", "views", "recorded_at")
+    cur = current_daily(feed, ["site", "path", "title"]).select("page_id", "site", "path", "title", "ds", "views", "recorded_at")
     paths = {"table": f"{out_dir}/page_views_current", "quarantine": f"{out_dir}/page_views_quarantine"}
     save_table(cur.withColumn("month", F.date_format("ds", "yyyy-MM")), paths["table"], partition_by=["month"])
     save_table(bad, paths["quarantine"])
@@ -129,7 +140,7 @@ FROM r
 
 
 def page_views_top_pages(spark: SparkSession, root: str, year: int = 2021, k: int = 10) -> DataFrame:
-    cur = current_daily(load(spark, root)).filter(F.year("ds") == year)
+    cur = current_daily(load(spark, root).filter(in_year(F.col("ds"), year)), ["site"])
     totals = cur.groupBy("site", "page_id").agg(F.sum("views").alias("total_views"), F.count(F.lit(1)).alias("days"))
     top = top_n_per_group(totals, ["site"], [F.col("total_views").desc(), F.col("page_id")], k, salt_cols=["page_id"])
     return top.select("site", F.col("rank").cast("int").alias("rank"), "page_id", "total_views", "days")
@@ -162,7 +173,7 @@ SELECT holiday, event_date, "offset", day, CAST(views AS BIGINT) AS views, pages
 
 
 def page_views_monthly_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_daily(load(spark, root)).withColumn("month", F.month("ds"))
+    cur = current_daily(load(spark, root), ["site"]).withColumn("month", F.month("ds"))
     b = box_stats(cur, ["site", "month"], "views")
     return b.select("site", F.col("month").cast("int").alias("month"), "n", "q1", "median", "q3", "iqr",
                     "lower_whisker", "upper_whisker", "outliers")
@@ -182,7 +193,7 @@ FROM q JOIN cur c ON c.site = q.site AND month(c.ds) = q.month GROUP BY q.site,
 
 def page_views_site_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """One pass of mergeable quantile sketches; rank error at most n/1000."""
-    cur = current_daily(load(spark, root))
+    cur = current_daily(load(spark, root), ["site"])
     return cur.groupBy("site").agg(F.count(F.lit(1)).alias("n"),
                                    F.percentile_approx("views", [0.5, 0.9, 0.99], 1000).alias("_p")).select(
         "site", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99"))
@@ -190,7 +201,7 @@ def page_views_site_percentiles_approx(spark: SparkSession, root: str) -> DataFr
 
 def page_views_monthly_pages_approx(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ distinct pages (relative std 0.5%) and exact view sums."""
-    cur = current_daily(load(spark, root))
+    cur = current_daily(load(spark, root), ["site"])
     return cur.groupBy("site", F.trunc("ds", "month").alias("month")).agg(
         F.approx_count_distinct("page_id", 0.005).alias("pages"), F.sum("views").alias("views"))
 
