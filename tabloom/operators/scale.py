@@ -80,6 +80,18 @@ def yeo_johnson(x: Column, lam: Column | float) -> Column:
     return F.when(x.isNull(), None).when(x >= 0, pos).otherwise(neg)
 
 
+def _yeo_johnson_shape(x: Column, lam: Column, centre: Column) -> Column:
+    """The transform of x up to a shift, divided by exp(power * centre).
+
+    Large powers push all transformed values against a limit, where their differences drown in
+    rounding. Taking out a central value of log1p(|x|) first keeps them.
+    """
+    power = F.when(x >= 0, lam).otherwise(2 - lam)
+    away = F.log1p(F.abs(x)) - centre
+    return F.when(x >= 0, 1.0).otherwise(-1.0) * F.when(F.abs(power) < 1e-12, away).otherwise(
+        F.expm1(power * away) / power)
+
+
 def yeo_johnson_fit(df: DataFrame, cols: Sequence[str], lo: float = -10.0, hi: float = 10.0,
                     grid: int = 41, rounds: int = 5) -> DataFrame:
     """Maximum-likelihood lambda per column on [lo, hi].
@@ -89,51 +101,44 @@ def yeo_johnson_fit(df: DataFrame, cols: Sequence[str], lo: float = -10.0, hi: f
     grid is expanded inside each task and partially aggregated), then
     narrows the grid around the best point.
     """
-    long = melt(df, [], list(cols), "column", "x").filter(F.col("x").isNotNull())
-    const = (long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("slog")).collect())
-    n = {r["column"]: r["n"] for r in const}
-    slog = {r["column"]: r["slog"] for r in const}
-    centre = {c: (lo + hi) / 2 for c in cols}
-    half = {c: (hi - lo) / 2 for c in cols}
-    best: dict[str, tuple[float, float]] = {}
     spark = df.sparkSession
+    long = melt(df, [], list(cols), "column", "x").filter(F.col("x").isNotNull())
+    size = F.log1p(F.abs("x"))
+    # Only a column of one sign has a common centre: the two branches scale differently.
+    facts = {r["column"]: r for r in long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.signum("x") * size).alias("slog"), (F.max("x") < 0).alias("negative"),
+        F.when((F.min("x") >= 0) | (F.max("x") < 0), F.avg(size)).otherwise(0.0).alias("centre")).collect()}
+
+    def scored(lams: dict[str, list[float]]) -> list[tuple[str, float, float, float]]:
+        """(column, lambda, log-likelihood, variance) for the lambdas of each column."""
+        table = spark.createDataFrame([(c, facts[c]["centre"], v) for c, v in lams.items()],
+                                      "column string, centre double, lams array<double>")
+        rows = (long.join(F.broadcast(table), "column").select("column", "x", "centre", F.explode("lams").alias("lam"))
+                .groupBy("column", "lam")
+                .agg(F.var_pop(_yeo_johnson_shape(F.col("x"), F.col("lam"), F.col("centre"))).alias("v")).collect())
+        out = []
+        for c, lam, v in rows:
+            if v is not None and v > 0 and np.isfinite(v):
+                fact = facts[c]
+                log_var = np.log(v) + 2 * (2 - lam if fact["negative"] else lam) * fact["centre"]
+                out.append((c, lam, float(-fact["n"] / 2 * log_var + (lam - 1) * fact["slog"]), float(np.exp(log_var))))
+        return out
+
+    middle = dict.fromkeys(facts, (lo + hi) / 2)
+    half = (hi - lo) / 2
+    best: dict[str, tuple[float, float, float]] = {}
     for _ in range(rounds):
-        rows = []
-        for c in cols:
-            for v in np.linspace(max(lo, centre[c] - half[c]), min(hi, centre[c] + half[c]), grid):
-                rows.append((c, float(v)))
-        lam_tbl = spark.createDataFrame(rows, "column string, lam double")
-        lam_sets = lam_tbl.groupBy("column").agg(F.collect_list("lam").alias("lams"))
-        scored = (long.join(F.broadcast(lam_sets), "column")
-                  .select("column", "x", F.explode("lams").alias("lam"))
-                  .groupBy("column", "lam").agg(F.var_pop(yeo_johnson(F.col("x"), F.col("lam"))).alias("v"))
-                  .collect())
-        for r in scored:
-            c, lam, v = r["column"], r["lam"], r["v"]
-            if v is None or not v > 0 or not np.isfinite(v):
-                continue
-            ll = -n[c] / 2.0 * np.log(v) + (lam - 1) * slog[c]
-            if c not in best or ll > best[c][1]:
-                best[c] = (lam, ll)
-        for c in cols:
-            step = 2 * half[c] / (grid - 1)
-            if c in best:
-                centre[c] = best[c][0]
-            half[c] = 2 * step
-    out_rows = [(c, float(best[c][0]) if c in best else None) for c in cols]
-    lam_df = spark.createDataFrame(out_rows, "column string, lambda double")
-    after = (long.join(F.broadcast(lam_df), "column")
-             .withColumn("_psi", yeo_johnson(F.col("x"), F.col("lambda")))
-             .groupBy("column", "lambda").agg(F.avg("_psi").alias("mean_after"),
-                                              F.stddev_pop("_psi").alias("std_after"),
-                                              F.var_pop("_psi").alias("_v")))
-    ll_expr = F.lit(0.0)
-    for c in cols:
-        ll_expr = F.when(F.col("column") == c, -F.lit(float(n.get(c, 0))) / 2 * F.log(F.col("_v"))
-                         + (F.col("lambda") - 1) * F.lit(float(slog.get(c) or 0.0))).otherwise(ll_expr)
-    return after.select("column", "lambda", ll_expr.alias("loglik"), "mean_after", "std_after")
+        tried = {c: np.linspace(max(lo, m - half), min(hi, m + half), grid).tolist() for c, m in middle.items()}
+        for c, lam, loglik, variance in scored(tried):
+            if c not in best or loglik > best[c][1]:
+                best[c] = lam, loglik, variance
+        middle |= {c: found[0] for c, found in best.items()}
+        half *= 4 / (grid - 1)
+    fitted = spark.createDataFrame([(c, *best.get(c, (None, None, None))) for c in facts],
+                                   "column string, lambda double, loglik double, variance double")
+    return (long.join(F.broadcast(fitted), "column").groupBy("column", "lambda", "loglik", "variance")
+            .agg(F.avg(yeo_johnson(F.col("x"), F.col("lambda"))).alias("mean_after"))
+            .select("column", "lambda", "loglik", "mean_after", F.sqrt("variance").alias("std_after")))
 
 
 class PowerTransformer:
