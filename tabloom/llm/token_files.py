@@ -37,10 +37,10 @@ from tabloom.llm.common import written
 from tabloom.llm.packing import encoder, tokenizer_config
 from tabloom.session import scratch_path
 
-LANES = 256
+LANES = 512
 #: Steps of all lanes between two checkpoints.
 STRETCH = 256
-BLOCK_TOKENS = 4 * LANES * STRETCH
+BLOCK_TOKENS = 2 * LANES * STRETCH
 FILE_TOKENS = 64 * BLOCK_TOKENS
 #: States stay in LOW..2**63 and move 32 bits at a time.
 LOW, WORD = np.uint64(2**31), np.uint64(32)
