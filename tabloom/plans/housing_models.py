@@ -1,6 +1,6 @@
 """Census-block models: forest importance, linear and polynomial least
 squares with outlier screening, principal components with k-means
-segments, an isolation forest and a two-stage Ward hierarchy."""
+segments, an isolation forest and a Ward hierarchy."""
 
 from __future__ import annotations
 
@@ -16,12 +16,13 @@ from pyspark.sql import types as T
 
 from tabloom.functions.columns import clip, count_true, fit_scalars
 from tabloom.functions.hashing import unit_hash
-from tabloom.operators import metrics, models
+from tabloom.operators import metrics, models, ward
 from tabloom.operators.grouping import top_n_per_group
 from tabloom.operators.linear import LinearRegression
 from tabloom.operators.quantiles import exact_quantile
 from tabloom.operators.scale import StandardScaler
 from tabloom.plans.housing import FEATURES, LABEL, components_needed, load, polynomial_terms, principal_components
+from tabloom.session import stored
 
 SEED = 42
 
@@ -205,87 +206,19 @@ def housing_isolation_forest(spark: SparkSession, root: str, trees: int = 100, s
 
 # Ward hierarchy ------------------------------------------------------------
 
-def _ward(centres: np.ndarray, weights: np.ndarray) -> list[tuple]:
-    """Weighted Ward merges (a, b, distance, size) by Lance-Williams updates
-    on a dense distance matrix of the (at most a thousand) centres."""
-    m = len(centres)
-    w = weights.astype(float).copy()
-    diff = centres[:, None, :] - centres[None, :, :]
-    d = np.sqrt(2 * w[:, None] * w[None, :] / (w[:, None] + w[None, :]) * (diff ** 2).sum(2))
-    np.fill_diagonal(d, np.inf)
-    label = list(range(m))
-    alive = np.ones(m, bool)
-    merges = []
-    for step in range(m - 1):
-        flat = int(np.argmin(d))
-        i, j = divmod(flat, m)
-        dij = d[i, j]
-        wi, wj = w[i], w[j]
-        merges.append((label[i], label[j], float(dij), wi + wj))
-        wk = w
-        new = np.sqrt(((wk + wi) * d[i] ** 2 + (wk + wj) * d[j] ** 2 - wk * dij ** 2) / (wk + wi + wj))
-        d[i, :] = new
-        d[:, i] = new
-        d[i, i] = np.inf
-        d[j, :] = np.inf
-        d[:, j] = np.inf
-        alive[j] = False
-        w[i] = wi + wj
-        label[i] = m + step
-    return merges
-
-
-def _cut(merges: list[tuple], m: int, k: int) -> np.ndarray:
-    parent = list(range(m + len(merges)))
-
-    def find(i):
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    for step, (a, b, _, _) in enumerate(merges[: m - k]):
-        new = m + step
-        parent[find(a)] = new
-        parent[find(b)] = new
-    roots = [find(i) for i in range(m)]
-    order = {r: i for i, r in enumerate(dict.fromkeys(roots))}
-    return np.array([order[r] for r in roots])
-
-
-def housing_ward_hierarchy(spark: SparkSession, root: str, k: int = 5, micro: int = 1000) -> DataFrame:
-    """Ward clustering in two stages: k-means to at most ``micro`` weighted
-    micro-clusters, exact weighted Ward on their centres, labels joined
-    back.  Each block also carries its k-means label at the same k."""
-    df = load(spark, root)
-    scaler = StandardScaler(FEATURES).fit(df)
-    vec = models.assemble(df.select("block_id", *[scaler.column(c).alias(c) for c in FEATURES]), FEATURES,
-                          out="features").cache()
-    n = vec.count()
-    m = min(micro, n)
-    km = KMeans(k=m, seed=SEED, maxIter=20, featuresCol="features", predictionCol="micro").fit(vec)
-    assigned = km.transform(vec).select("block_id", "micro", "features").cache()
-    sizes = {r["micro"]: r["count"] for r in assigned.groupBy("micro").count().collect()}
-    cents = km.clusterCenters()
-    used = sorted(sizes)
-    merges = _ward(np.array([cents[i] for i in used]), np.array([sizes[i] for i in used], float))
-    labels = _cut(merges, len(used), min(k, len(used)))
-    lab = spark.createDataFrame([(int(u), int(l)) for u, l in zip(used, labels)], "micro int, ward_cluster int")
-    kmk = KMeans(k=k, seed=SEED, maxIter=100, featuresCol="features", predictionCol="kmeans_cluster").fit(vec)
-    out = kmk.transform(assigned.join(F.broadcast(lab), "micro"))
-    return out.select("block_id", "ward_cluster", F.col("kmeans_cluster").cast("int").alias("kmeans_cluster"))
-
-
-def housing_ward_merges(spark: SparkSession, root: str, micro: int = 1000) -> DataFrame:
-    """The merge table (left, right, distance, size) of the Ward stage."""
-    df = load(spark, root)
-    scaler = StandardScaler(FEATURES).fit(df)
-    vec = models.assemble(df.select("block_id", *[scaler.column(c).alias(c) for c in FEATURES]), FEATURES,
-                          out="features")
-    m = min(micro, vec.count())
-    km = KMeans(k=m, seed=SEED, maxIter=20, featuresCol="features", predictionCol="micro").fit(vec)
-    sizes = {r["micro"]: r["count"] for r in km.transform(vec).groupBy("micro").count().collect()}
-    used = sorted(sizes)
-    merges = _ward(np.array([km.clusterCenters()[i] for i in used]), np.array([sizes[i] for i in used], float))
-    return spark.createDataFrame([(int(a), int(b), float(d), float(s)) for a, b, d, s in merges],
-                                 "left long, right long, distance double, size double")
+def housing_ward_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Every merge of the blocks, from single ones to one cluster, on the components that hold 85% of the variance."""
+    scores, _, _, m = pca_scores(load(spark, root))
+    return ward.ward_merges(scores, "block_id", [f"pc{j + 1}" for j in range(m)])
+
+
+def housing_ward_hierarchy(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The Ward hierarchy cut into ``k`` clusters, beside the k-means labels of as many clusters."""
+    scores, _, _, m = pca_scores(load(spark, root))
+    pcs = [f"pc{j + 1}" for j in range(m)]
+    labels = ward.cut(scores, "block_id", stored(ward.ward_merges(scores, "block_id", pcs), "merges"), k)
+    numbers = labels.select("cluster").distinct().withColumn("ward_cluster", F.row_number().over(Window.orderBy("cluster")) - 1)  # k rows
+    vectors = models.assemble(scores, pcs, out="features")
+    by_means = KMeans(k=k, seed=SEED, maxIter=100, featuresCol="features", predictionCol="kmeans_cluster").fit(vectors)
+    return (by_means.transform(vectors).join(labels, "block_id").join(numbers, "cluster")
+            .select("block_id", "ward_cluster", F.col("kmeans_cluster").cast("int").alias("kmeans_cluster")))

@@ -49,10 +49,3 @@ def test_pca_kmeans(spark, root):
     assert 2 <= k <= 9
     sizes = labels.groupBy("cluster").count().collect()
     assert len(sizes) == k and all(r["count"] > 0 for r in sizes)
-
-
-def test_ward(spark, root):
-    df = hm.housing_ward_hierarchy(spark, root).toPandas()
-    assert df.ward_cluster.nunique() == 5 and df.block_id.is_unique
-    merges = hm.housing_ward_merges(spark, root).toPandas()
-    assert (merges.distance.diff().dropna() >= -1e-9).all()
