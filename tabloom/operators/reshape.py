@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +36,20 @@ def crosstab(df: DataFrame, row: str, column: str, levels: Sequence[str] | None
     return pivoted.fillna(0, subset=value_cols)
 
 
-def pivot_table(df: DataFrame, index: Sequence[str], columns: str, values: str,
-                agg: str = "mean", levels: Sequence | None = None) -> DataFrame:
-    """Group by ``index`` and spread ``columns`` levels with ``agg`` of ``values``."""
-    fn = {"mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "count": F.count,
-          "median": F.median}[agg]
-    return df.groupBy(*[col(c) for c in index]).pivot(columns, list(levels) if levels else None).agg(
-        fn(col(values)))
+def pivot_table(df: DataFrame, index: Sequence[str], columns: Sequence[str], values: str, agg: str = "mean",
+                cells: dict[str, Sequence] | None = None) -> DataFrame:
+    """One row per ``index``, with ``agg`` of ``values`` for each combination of levels of ``columns``.
+
+    ``cells`` names the new columns and gives their levels. Without it, a first job finds the combinations that
+    occur and names them by their levels, joined by ``_``; these should be few. Cells without rows are null, or 0 for counts.
+    """
+    function = {"mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "count": F.count, "median": F.median}[agg]
+    if cells is None:
+        found = df.select(*map(col, columns)).distinct().collect()
+        cells = {"_".join(map(str, levels)): levels for levels in sorted(found, key=str)}
+
+    def cell(levels: Sequence) -> F.Column:
+        inside = reduce(and_, (col(c).eqNullSafe(F.lit(level)) for c, level in zip(columns, levels, strict=True)))
+        return function(F.when(inside, col(values)))
+
+    return df.groupBy(*map(col, index)).agg(*(cell(levels).alias(name) for name, levels in cells.items()))

@@ -4,17 +4,19 @@ univariate feature tests that feed the classifier."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.functions.columns import col, fit_scalars, quoted
+from tabloom.functions.columns import col, fit_scalars, quoted, safe_div
 from tabloom.functions.distributions import f_pvalue
 from tabloom.functions.hashing import unit_hash, unit_hash_sql
 from tabloom.operators import profile
 from tabloom.operators.bayes import BernoulliNB
 from tabloom.operators.encode import crossfit_target_encoding, frequency_table
-from tabloom.operators.grouping import rank_within, top_n_per_group, unit_bucket
+from tabloom.operators.grouping import cumulative_before, quantile_bucket, rank_within, top_n_per_group, unit_bucket
 from tabloom.operators.reshape import melt
 from tabloom.operators.sampling import sample_rows, stratified_folds
 from tabloom.sources import read_table
@@ -413,19 +415,50 @@ def contest_profile_report(spark: SparkSession, root: str) -> DataFrame:
                     alert.alias("alert"))
 
 
-def contest_repeated_rows(spark: SparkSession, root: str) -> int:
-    """Number of exactly repeated rows in contest_train."""
-    return profile.duplicate_rows(load(spark, root))
+def contest_profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows of contest_train repeat another one, with and without the row id."""
+    train = load(spark, root)
+    rows = train.groupBy(*map(col, train.columns)).agg(F.count("*").alias("_rows"))
+    entries = rows.groupBy(*(col(c) for c in train.columns if c != "id")).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_ids"))
+    total, zero = F.coalesce(F.sum("_rows"), F.lit(0)), F.lit(0)
+    return entries.agg(total.alias("n_rows"), (total - F.coalesce(F.sum("_ids"), zero)).alias("repeated_rows"),
+                       (total - F.count("*")).alias("repeated_without_id"))
 
 
-def contest_bernoulli_nb_scores(spark: SparkSession, root: str) -> DataFrame:
-    df = load(spark, root)
-    train = df.filter(F.pmod("id", F.lit(5)) != 0)
-    test = df.filter(F.pmod("id", F.lit(5)) == 0)
-    cols = kept_columns(train, NUMERIC)
-    flags = {c: F.when(col(c).isNotNull() & (col(c) > 0), 1.0).otherwise(0.0) for c in cols}
-    model = BernoulliNB(cols, "y").fit(train.withColumns(flags))
-    scored = test.withColumns(flags)
-    p1 = model.probability(1)
-    return scored.select("id", F.col("y").cast("int").alias("y"), p1.alias("p1"),
-                         (p1 > 0.5).cast("int").alias("prediction"))
+PROFILE_DUPLICATES_SQL = """
+SELECT (SELECT count(*) FROM contest_train) AS n_rows,
+  (SELECT count(*) FROM contest_train) - (SELECT count(*) FROM (SELECT DISTINCT * FROM contest_train)) AS repeated_rows,
+  (SELECT count(*) FROM contest_train) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (id) FROM contest_train)) AS repeated_without_id
+"""
+
+
+def contest_train_test_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How differently each kept column is distributed in the test rows.
+
+    For numbers, the greatest difference between the two cumulative shares; for texts, half the sum of the
+    differences between the levels' shares. Only counts per distinct value are compared, in ranges of values.
+    """
+    train, test = load(spark, root), load(spark, root, TEST)
+    kept = kept_columns(train)
+    nulls = [null_shares(df, kept) for df in (train, test)]
+    kinds = {c: "categorical" if c in STRING else "numeric" for c in kept}
+    names = spark.createDataFrame([(c, kinds[c], nulls[1][c] - nulls[0][c]) for c in kept], "column string, kind string, null_change double")
+
+    def shares(kind: str, value: str) -> DataFrame:
+        """(column, value, train, test): the value's share of the non-null ones on each side."""
+        cols = [c for c in kept if kinds[c] == kind]
+        both = [df.selectExpr(f"'{side}' AS side", *map(quoted, cols)) for side, df in (("train", train), ("test", test))]
+        counts = (both[0].union(both[1]).unpivot(["side"], cols, "column", "value").where("value is not null").groupBy("column", "value")
+                  .agg(*(F.count(F.when(F.col("side") == side, 1)).alias(side) for side in ("train", "test"))))
+        totals = counts.groupBy("column").agg(*(F.sum(side).alias(f"all_{side}") for side in ("train", "test")))
+        return (counts.join(totals, "column").select("column", F.col("value").cast(value).alias("value"),
+                                                     *(safe_div(F.col(side), F.col(f"all_{side}")).alias(side) for side in ("train", "test"))))
+
+    drifts = []
+    if "categorical" in kinds.values():
+        drifts.append(shares("categorical", "string").groupBy("column").agg((F.sum(F.abs(F.col("train") - F.col("test"))) / 2).alias("drift")))
+    if "numeric" in kinds.values():
+        placed = quantile_bucket(shares("numeric", "double").withColumn("change", F.col("train") - F.col("test")), ["column"], "value")
+        before = cumulative_before(placed, ["column"], [F.col("value")], F.col("change"), F.col("_qb"))
+        drifts.append(before.groupBy("column").agg(F.max(F.abs(F.col("_before") + F.col("change"))).alias("drift")))
+    return names.join(reduce(DataFrame.union, drifts), "column", "left").select("column", "kind", "null_change", F.least("drift", F.lit(1.0)).alias("drift"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import clip, safe_div
 from tabloom.operators import metrics, profile
 from tabloom.operators.encode import ordinal_by_ranking
+from tabloom.operators.quantiles import exact_quantile
+from tabloom.operators.reshape import pivot_table
 from tabloom.sources import read_table
 
 TABLE = "store_sales"
@@ -212,3 +214,31 @@ WITH s AS (SELECT Item_Type, Outlet_Type, avg(Item_Outlet_Sales) AS group_mean_s
 SELECT t.Item_Identifier, t.Outlet_Identifier, t.Item_Type, t.Outlet_Type, s.group_mean_sales, s.group_mean_mrp, s.group_rows
 FROM store_sales t LEFT JOIN s USING (Item_Type, Outlet_Type) WHERE NOT (t.Outlet_Establishment_Year < 2000)
 """
+
+
+OUTLETS = {"grocery": "Grocery Store", "type1": "Supermarket Type1", "type2": "Supermarket Type2", "type3": "Supermarket Type3"}
+
+
+def sales_assortment_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sales by item type and outlet decade, for the cheaper and the dearer half of items in each kind of outlet."""
+    df = load(spark, root)
+    cheap = F.col("Item_MRP") <= F.lit(exact_quantile(df, "Item_MRP", 0.5))
+    decade = F.floor(F.col("Outlet_Establishment_Year") / 10) * 10
+    df = df.withColumns({"half": F.when(cheap, "low").otherwise("high"), "outlet_decade": F.concat(decade.cast("string"), F.lit("s"))})
+    cells = {f"{half}_{name}": (half, outlet) for half in ("low", "high") for name, outlet in OUTLETS.items()}
+    return pivot_table(df, ["Item_Type", "outlet_decade"], ["half", "Outlet_Type"], LABEL, cells=cells)
+
+
+ASSORTMENT_PIVOT_SQL = """
+WITH s AS (SELECT *, Item_MRP <= (SELECT median(Item_MRP) FROM store_sales) AS low FROM store_sales)
+SELECT Item_Type, CAST(Outlet_Establishment_Year // 10 * 10 AS VARCHAR) || 's' AS outlet_decade,
+  avg(Item_Outlet_Sales) FILTER (low AND Outlet_Type = 'Grocery Store') AS low_grocery,
+  avg(Item_Outlet_Sales) FILTER (low AND Outlet_Type = 'Supermarket Type1') AS low_type1,
+  avg(Item_Outlet_Sales) FILTER (low AND Outlet_Type = 'Supermarket Type2') AS low_type2,
+  avg(Item_Outlet_Sales) FILTER (low AND Outlet_Type = 'Supermarket Type3') AS low_type3,
+  avg(Item_Outlet_Sales) FILTER (NOT low AND Outlet_Type = 'Grocery Store') AS high_grocery,
+  avg(Item_Outlet_Sales) FILTER (NOT low AND Outlet_Type = 'Supermarket Type1') AS high_type1,
+  avg(Item_Outlet_Sales) FILTER (NOT low AND Outlet_Type = 'Supermarket Type2') AS high_type2,
+  avg(Item_Outlet_Sales) FILTER (NOT low AND Outlet_Type = 'Supermarket Type3') AS high_type3
+FROM s GROUP BY ALL
+"""

@@ -5,27 +5,23 @@ and a grid search whose candidates are logged to a run table."""
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 import uuid
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tabloom.functions.columns import fit_scalars, safe_div
+from tabloom.functions.columns import safe_div
 from tabloom.functions.hashing import unit_hash
 from tabloom.operators import metrics, models
-from tabloom.operators.encode import apply_level_table, smoothed_target_table
+from tabloom.operators.pipeline import Apply, Encode, Fill, GroupMean, Model, Pipeline, Step
 from tabloom.operators.tuning import fold_scores
 from tabloom.plans.sales import KEYS, LABEL, REFERENCE_YEAR, load, unify_fat_content
 from tabloom.session import scratch_path
 
 SEED = 42
-CATEGORICAL = ["Item_Fat_Content", "Item_Type", "Outlet_Identifier", "Outlet_Size", "Outlet_Location_Type",
+CATEGORICAL = ["Item_Fat_Content", "Item_Type", "Outlet", "Outlet_Size", "Outlet_Location_Type",
                "Outlet_Type", "Item_Identifier_Type"]
 NUMERIC = ["Item_Weight", "Item_Visibility", "Item_MRP", "Outlet_Age", "Item_Visibility_Ratio"]
 INPUT_COLUMNS = ["Item_Identifier", "Item_Weight", "Item_Fat_Content", "Item_Visibility", "Item_Type", "Item_MRP",
@@ -33,100 +29,58 @@ INPUT_COLUMNS = ["Item_Identifier", "Item_Weight", "Item_Fat_Content", "Item_Vis
                  "Outlet_Type"]
 
 
-class SalesPipeline:
-    """Cleaning, visibility repair and ratio, imputation, target encoding and
-    a tree ensemble, every step fitted on the training rows."""
-
-    def __init__(self, estimator: str = "forest", params: dict | None = None):
-        self.estimator, self.params = estimator, dict(params or {})
-
-    def _clean(self, df: DataFrame) -> DataFrame:
-        j = df.join(self.vis_stats, ["Item_Type", "Outlet_Type"], "left")
-        vis = F.when((F.col("Item_Visibility") == 0) | F.col("Item_Visibility").isNull(),
-                     F.coalesce("_vis_mean", F.lit(self.scalars["vis_mean"]))).otherwise(F.col("Item_Visibility"))
-        return j.withColumns({
-            "Outlet_Age": (F.lit(REFERENCE_YEAR) - F.col("Outlet_Establishment_Year")).cast("double"),
-            "Item_Fat_Content": unify_fat_content(F.col("Item_Fat_Content")),
-            "Item_Visibility": vis,
-            "Item_Identifier_Type": F.substring("Item_Identifier", 1, 2),
-        }).withColumn("Item_Visibility_Ratio", safe_div(F.col("Item_Visibility"),
-                                                        F.coalesce("_vis_mean", F.lit(self.scalars["vis_mean"]))))
-
-    def fit_features(self, train: DataFrame) -> DataFrame:
-        """Fit all steps before the model and return the training rows ready for it."""
-        self.input_schema = train.select(*INPUT_COLUMNS).schema
-        nz = train.filter(F.col("Item_Visibility") != 0)
-        self.vis_stats = nz.groupBy("Item_Type", "Outlet_Type").agg(F.avg("Item_Visibility").alias("_vis_mean")).cache()
-        self.scalars = {"vis_mean": float(fit_scalars(nz, F.avg("Item_Visibility").alias("m"))["m"])}
-        clean = self._clean(train)
-        means = fit_scalars(clean, *[F.avg(c).alias(c) for c in NUMERIC])
-        self.scalars["means"] = {c: float(v) if v is not None else 0.0 for c, v in means.items()}
-        modes = {}
-        for c in CATEGORICAL:
-            top = clean.filter(F.col(c).isNotNull()).groupBy(c).count().orderBy(F.desc("count"), F.col(c)).first()
-            modes[c] = top[0] if top else ""
-        self.scalars["modes"] = modes
-        filled = clean.fillna(self.scalars["means"]).fillna(modes)
-        self.encoding = smoothed_target_table(filled, CATEGORICAL, LABEL).filter(F.col("level").isNotNull()).cache()
-        self.scalars["prior"] = float(fit_scalars(filled, F.avg(LABEL).alias("p"))["p"])
-        return models.assemble(self._encode(filled).withColumn("_label", F.col(LABEL).cast("double")), self.features)
-
-    def model_to_fit(self) -> Estimator:
-        p = self.params
-        if self.estimator == "forest":
-            return models.random_forest_regressor(p.get("trees", 100), p.get("depth", 10), SEED,
-                                                subset=p.get("subset", "onethird"))
-        return models.gbt_regressor(p.get("rounds", 50), p.get("depth", 3), p.get("learning_rate", 0.1),
-                                    p.get("subsample", 1.0), p.get("max_features", "all"), SEED)
-
-    def fit(self, train: DataFrame) -> "SalesPipeline":
-        self.model = self.model_to_fit().fit(self.fit_features(train))
-        return self
-
-    @property
-    def features(self) -> list[str]:
-        return NUMERIC + CATEGORICAL
-
-    def _encode(self, df: DataFrame) -> DataFrame:
-        return apply_level_table(df, self.encoding, CATEGORICAL, "encoding", self.scalars["prior"])
-
-    def check_input(self, df: DataFrame) -> None:
-        have = {f.name: f.dataType for f in df.schema.fields}
-        missing = [f.name for f in self.input_schema.fields if f.name not in have]
-        wrong = [f.name for f in self.input_schema.fields if f.name in have and have[f.name] != f.dataType]
-        if missing or wrong:
-            raise ValueError(f"input does not match the pipeline schema: missing {missing}, wrong type {wrong}")
-
-    def transform_features(self, df: DataFrame) -> DataFrame:
-        self.check_input(df)
-        ready = self._encode(self._clean(df).fillna(self.scalars["means"]).fillna(self.scalars["modes"]))
-        return models.assemble(ready, self.features)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(self.transform_features(df)).drop(models.VECTOR)
-
-    def save(self, path: str) -> None:
-        """Fitted state and input schema as files another job can load."""
-        spark = self.vis_stats.sparkSession
-        meta = {"estimator": self.estimator, "params": self.params, "scalars": self.scalars,
-                "input_schema": self.input_schema.json()}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").parquet(
-            f"{path}/meta")
-        self.vis_stats.write.mode("overwrite").parquet(f"{path}/visibility")
-        self.encoding.write.mode("overwrite").parquet(f"{path}/encoding")
-        self.model.write().overwrite().save(f"{path}/model")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SalesPipeline":
-        meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
-        pipe = cls(meta["estimator"], meta["params"])
-        pipe.scalars = meta["scalars"]
-        pipe.input_schema = T.StructType.fromJson(json.loads(meta["input_schema"]))
-        pipe.vis_stats = spark.read.parquet(f"{path}/visibility")
-        pipe.encoding = spark.read.parquet(f"{path}/encoding")
-        loader = RandomForestRegressionModel if meta["estimator"] == "forest" else GBTRegressionModel
-        pipe.model = loader.load(f"{path}/model")
-        return pipe
+FEATURES = NUMERIC + CATEGORICAL
+
+
+def cleaned(df: DataFrame) -> DataFrame:
+    """Outlet age, one spelling of the fat content, the identifier's prefix, and null for an unknown visibility."""
+    return df.withColumns({
+        "Outlet_Age": (F.lit(REFERENCE_YEAR) - F.col("Outlet_Establishment_Year")).cast("double"),
+        "Item_Fat_Content": unify_fat_content(F.col("Item_Fat_Content")),
+        "Item_Identifier_Type": F.substring("Item_Identifier", 1, 2),
+        "Outlet": F.col("Outlet_Identifier"),  # a feature; the identifier itself stays as it is
+        "Item_Visibility": F.nullif("Item_Visibility", F.lit(0.0)),
+    })
+
+
+def with_visibility_ratio(df: DataFrame) -> DataFrame:
+    """Fill the visibility with the usual one of similar items and outlets, and compare it with that."""
+    visibility = F.coalesce("Item_Visibility", "Usual_Visibility")
+    return df.withColumns({"Item_Visibility": visibility, "Item_Visibility_Ratio": safe_div(visibility, F.col("Usual_Visibility"))})
+
+
+def feature_steps() -> list[Step]:
+    """Everything before the model, to be fitted on training rows."""
+    return [Apply(cleaned), GroupMean(["Item_Type", "Outlet_Type"], "Item_Visibility", "Usual_Visibility", "Item_Visibility is not null"),
+            Apply(with_visibility_ratio), Fill(NUMERIC), Fill(CATEGORICAL, "mode"), Encode(CATEGORICAL, LABEL, one_hot_below=0)]
+
+
+def boosted_trees(learning_rate: float = 0.1, subsample: float = 1.0, max_features: str = "all") -> Estimator:
+    return models.gbt_regressor(50, 3, learning_rate, subsample, max_features, SEED)
+
+
+def forest() -> Estimator:
+    return models.random_forest_regressor(100, 10, SEED, subset="onethird")
+
+
+def fit_pipeline(model: Estimator, train: DataFrame) -> Pipeline:
+    """All steps and the model, fitted on ``train``."""
+    return Pipeline([*feature_steps(), Model(model, FEATURES, LABEL)]).fit(train.select(*INPUT_COLUMNS, LABEL))
+
+
+def prepared_fold(train: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both parts of a fold, ready for a model; the steps are fitted on ``train``."""
+    steps = Pipeline(feature_steps())
+    ready = steps.prepare(train.select(*INPUT_COLUMNS, LABEL)).withColumn("_label", F.col(LABEL))
+    return (models.assemble(ready, FEATURES).select(models.VECTOR, "_label"),
+            models.assemble(steps.transform(held), FEATURES).select(models.VECTOR, LABEL))
+
+
+def cross_validated_rmse(train: DataFrame, candidates: list[Estimator], k: int = 5) -> list[list[float]]:
+    """Each candidate's RMSE on the same ``k`` seeded folds of item-outlet pairs."""
+    folded = train.withColumn("_fold", F.floor(unit_hash(f"{SEED}:folds", F.concat_ws("|", *KEYS)) * k).cast("int"))
+    return fold_scores(folded, "_fold", k, prepared_fold, candidates,
+                       lambda scored: metrics.regression_metrics(scored, LABEL, "prediction").first()["rmse"])
 
 
 def holdout(spark: SparkSession, root: str, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
@@ -136,7 +90,7 @@ def holdout(spark: SparkSession, root: str, share: float = 0.2) -> tuple[DataFra
 
 def sales_forest_regression(spark: SparkSession, root: str) -> DataFrame:
     train, test = holdout(spark, root)
-    scored = SalesPipeline("forest").fit(train).transform(test)
+    scored = fit_pipeline(forest(), train).transform(test)
     return scored.select(*KEYS, LABEL, "prediction")
 
 
@@ -144,10 +98,10 @@ def sales_model_reload_score(spark: SparkSession, root: str, store: str | None =
     """Fit and store the sales pipeline, load it as another job would and
     score the holdout with both; ``same`` compares the two predictions."""
     train, test = holdout(spark, root)
-    fitted = SalesPipeline("forest").fit(train)
+    fitted = fit_pipeline(forest(), train)
     path = store or scratch_path(spark, "sales-pipeline")
     fitted.save(path)
-    loaded = SalesPipeline.load(spark, path)
+    loaded = Pipeline.load(spark, path)
     a = fitted.transform(test).select(*KEYS, F.col("prediction").alias("_mem"))
     b = loaded.transform(test).select(*KEYS, "prediction")
     return b.join(a, KEYS).select(*KEYS, "prediction", (F.col("prediction") == F.col("_mem")).alias("same"))
@@ -179,17 +133,10 @@ def sales_model_search_runs(spark: SparkSession, root: str, runs_path: str | Non
     """Grid search over the eight boosted settings with the same 5 seeded
     folds of item-outlet pairs, each candidate logged as a run; the best is
     refitted on all rows and stored with its input schema."""
-    df = load(spark, root).withColumn(
-        "_fold", F.floor(unit_hash(f"{SEED}:folds", F.concat_ws("|", *KEYS)) * k).cast("int"))
+    df = load(spark, root)
     runs_path = runs_path or scratch_path(spark, "sales-runs")
     started = dt.datetime.now(dt.timezone.utc)
-
-    def prepare(train: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
-        steps = SalesPipeline("boosting")
-        return steps.fit_features(train).select(models.VECTOR, "_label"), steps.transform_features(held).select(models.VECTOR, LABEL)
-
-    scores = fold_scores(df, "_fold", k, prepare, [SalesPipeline("boosting", p).model_to_fit() for p in SEARCH_GRID],
-                         lambda scored: metrics.regression_metrics(scored, LABEL, "prediction").first()["rmse"])
+    scores = cross_validated_rmse(df, [boosted_trees(**params) for params in SEARCH_GRID], k)
     rows = []
     for params, rmse in zip(SEARCH_GRID, scores):
         mean, std = float(np.mean(rmse)), float(np.std(rmse))
@@ -201,7 +148,25 @@ def sales_model_search_runs(spark: SparkSession, root: str, runs_path: str | Non
     # Eight rows, one per grid point.
     board = board.withColumn("rank", F.rank().over(Window.orderBy("mean_rmse")).cast("int")).cache()
     best = board.orderBy("rank", "learning_rate", "subsample", "max_features").first()
-    SalesPipeline("boosting", {"learning_rate": best["learning_rate"], "subsample": best["subsample"],
-                               "max_features": best["max_features"]}).fit(df.drop("_fold")).save(
-        model_path or scratch_path(spark, "sales-best"))
+    best_model = boosted_trees(best["learning_rate"], best["subsample"], best["max_features"])
+    fit_pipeline(best_model, df).save(model_path or scratch_path(spark, "sales-best"))
     return board
+
+
+def log_candidates(train: DataFrame, runs_path: str, models_path: str) -> None:
+    """Compare a forest with boosted trees by cross-validation; store each with its run record."""
+    spark, candidates = train.sparkSession, {"rfr": forest(), "gbr": boosted_trees()}
+    for (name, model), rmse in zip(candidates.items(), cross_validated_rmse(train, list(candidates.values()))):
+        fit_pipeline(model, train).save(f"{models_path}/{name}")
+        params = {param.name: value for param, value in model.extractParamMap().items()}
+        log_run(spark, runs_path, params, {"cv_rmse_score": float(np.mean(rmse))}, {"name": name, "model": f"{models_path}/{name}"})
+
+
+def sales_champion_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score the held-out item-outlet pairs with the stored pipeline of the best logged run."""
+    train, test = holdout(spark, root)
+    runs_path = scratch_path(spark, "sales-runs")
+    log_candidates(train, runs_path, scratch_path(spark, "sales-models"))
+    champion = best_runs(spark, runs_path, "cv_rmse_score", 1).first()
+    scored = Pipeline.load(spark, champion.tags["model"]).transform(test)
+    return scored.select(*KEYS, F.lit(champion.tags["name"]).alias("run_name"), LABEL, "prediction")

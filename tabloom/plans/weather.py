@@ -305,9 +305,17 @@ def rain_tomorrow_classifier(spark: SparkSession, root: str) -> DataFrame:
                          F.col("p1").alias("probability"))
 
 
-def rain_tomorrow_report(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Confusion matrix and per-class report of the rain classifier."""
-    from tabloom.operators import metrics
-    pred = rain_tomorrow_classifier(spark, root).cache()
-    return (metrics.confusion_matrix(pred, "RainTomorrow", "prediction", ["No", "Yes"]),
-            metrics.classification_report(pred, "RainTomorrow", "prediction", ["No", "Yes"]))
+def rain_tomorrow_report(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion matrix and report of the rain classifier, one row per actual class."""
+    classes = ["No", "Yes"]
+    counts = fit_scalars(rain_tomorrow_classifier(spark, root), *(
+        F.count(F.when((F.col("RainTomorrow") == actual) & (F.col("prediction") == called), 1)).alias(actual + called)
+        for actual in classes for called in classes))
+    rows = []
+    for label in classes:
+        right, support = counts[label + label], counts[label + "No"] + counts[label + "Yes"]
+        called = counts["No" + label] + counts["Yes" + label]
+        precision, recall, f1 = (part / whole if whole else 0.0 for part, whole in ((right, called), (right, support), (2 * right, called + support)))
+        rows.append((label, support, counts[label + "No"], counts[label + "Yes"], precision, recall, f1))
+    return spark.createDataFrame(rows, "label string, support long, predicted_no long, predicted_yes long, precision double, recall double, f1 double")
+

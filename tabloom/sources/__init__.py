@@ -4,9 +4,11 @@ from tabloom.sources.tables import (
     from_records,
     load_table,
     read_csv,
+    read_exchange_csv,
     read_table,
     read_with_schema,
     save_table,
+    write_exchange_csv,
     write_predictions,
 )
 
@@ -14,8 +16,10 @@ __all__ = [
     "from_records",
     "load_table",
     "read_csv",
+    "read_exchange_csv",
     "read_table",
     "read_with_schema",
     "save_table",
+    "write_exchange_csv",
     "write_predictions",
 ]

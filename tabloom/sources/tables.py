@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabloom.functions.columns import col
+
 
 class SchemaMismatch(ValueError):
     """A file does not carry the declared columns and types."""
@@ -64,25 +67,62 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
 
     Gzip files cannot be split, so the result is repartitioned when asked.
     """
-    candidates = [paths] if isinstance(paths, str) else list(paths)
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    chosen = None
-    for p in candidates:
-        path = jvm_fs.Path(p)
-        if path.getFileSystem(conf).exists(path):
-            chosen = p
+    candidates, reader = [paths] if isinstance(paths, str) else list(paths), spark.read.option("header", True).option("sep", sep)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    for chosen in candidates:
+        try:
+            df = nan_to_null(reader.csv(chosen))
             break
-    if chosen is None:
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+    else:
         raise FileNotFoundError(f"none of {candidates} exists")
-    reader = spark.read.option("header", True).option("sep", sep)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = nan_to_null(reader.csv(chosen))
     if partitions:
         df = df.repartition(partitions)
     return df
 
 
+#: What text holds in exchanged CSV files in place of a null, a backslash and line breaks.
+NULL_TEXT = "\\0"
+ESCAPES = {"\\": "\\e", "\n": "\\n", "\r": "\\r"}
+
+
+def write_exchange_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as gzip-compressed CSV files with a header, from which :func:`read_exchange_csv` restores it exactly.
+
+    Each row is one line. Text is quoted; in it ``\\0`` alone is a null, ``\\e`` a backslash, and ``\\n`` and
+    ``\\r`` are line breaks. Empty text stays empty. Columns hold text, numbers, booleans, dates or timestamps.
+    """
+    def plain(name: str) -> F.Column:
+        value = col(name).cast("string")
+        for sign, escape in ESCAPES.items():
+            value = F.replace(value, F.lit(sign), F.lit(escape))
+        return F.coalesce(value, F.lit(NULL_TEXT)).alias(name)
+
+    (df.select(*map(plain, df.columns)).write.option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("compression", "gzip").csv(path))
+
+
+def read_exchange_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what :func:`write_exchange_csv` wrote, with declared columns.
+
+    Reading fails on a file whose header differs from the declared names, and on values that don't fit their type.
+    """
+    text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    raw = (spark.read.schema(text).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").option("escape", '"')
+           .option("nullValue", NULL_TEXT).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+    def restored(field: T.StructField) -> F.Column:
+        value = col(field.name)
+        for sign, escape in reversed(ESCAPES.items()):  # the backslash last
+            value = F.replace(value, F.lit(escape), F.lit(sign))
+        return value.cast(field.dataType).alias(field.name)
+
+    return raw.select(*map(restored, schema.fields))
+
+
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                mode: str = "overwrite") -> None:
     """Hand a typed table to the next job as Parquet."""

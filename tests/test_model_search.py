@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tabloom.operators.pipeline import Pipeline
 from tabloom.plans import contest, sales_models
 from tabloom.plans import contest_models as cm
 
@@ -26,4 +27,4 @@ def test_sales_search(spark, root, tmp_path):
     assert (board["rank"] == board.mean_rmse.rank(method="min")).all()
     best = sales_models.best_runs(spark, runs, "mean_rmse", 1).first()
     assert best.metrics["mean_rmse"] == board.mean_rmse.min()
-    assert sales_models.SalesPipeline.load(spark, model).transform(sales).count() == sales.count()
+    assert Pipeline.load(spark, model).transform(sales).count() == sales.count()
