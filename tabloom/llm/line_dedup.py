@@ -2,14 +2,13 @@
 
 Texts are cut into chunks of lines where a rolling hash over the hashes of the last lines
 says so. The cuts depend on the lines nearby alone, so a shared passage is cut alike in
-every text, whatever stands before it. Chunks that occur again are found by grouping on
-their full text, which compares them byte by byte, and all but one occurrence are removed.
+every text, whatever stands before it. Chunks whose hash occurs again are compared byte by
+byte, and of equal ones all but one occurrence are removed.
 A long line counts as several: it also ends after each sentence.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
@@ -49,64 +48,73 @@ def chunks(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def chunk_rows(docs: DataFrame, with_text: bool) -> DataFrame:
-    """Chunks of two lines or more: (doc_id, version, place, key) or (doc_id, body)."""
+def chunk_keys(texts: DataFrame) -> DataFrame:
+    """Where the chunks of two lines or more lie, and a hash of each: (doc_id, version, start, end, lines, key)."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
-                for place, (start, end, lines) in enumerate(chunks(text)):
-                    if lines >= MIN_LINES:
-                        body = text[start:end].strip()
-                        rows.append((doc_id, body) if with_text else (doc_id, version, place, hashlib.md5(body.encode()).hexdigest()))
-            yield pd.DataFrame(rows, columns=names)
+            rows = [(doc_id, version, start, end, lines, xxhash.xxh3_128_digest(text[start:end].strip()))
+                    for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"])
+                    for start, end, lines in chunks(text) if lines >= MIN_LINES]
+            yield pd.DataFrame(rows, columns=["doc_id", "version", "start", "end", "lines", "key"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, body string" if with_text else f"doc_id {kind}, version long, place int, key string"
-    names = [part.split()[0] for part in schema.split(", ")]
-    return docs.mapInPandas(read, schema)
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInPandas(read, f"doc_id {kind}, version long, start int, end int, lines int, key binary")
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """The texts of ``docs`` without repeated passages: (doc_id, text, n_lines, removed_lines, removed).
 
     ``removed`` lists the (start, end) of what was cut, in code points of the old text. Of equal
-    chunks, the first one in the document with the smallest id stays; chunks that differ in white
-    space at their ends alone are equal. A null text counts as empty. Rows that repeat an id and a
+    chunks, the first one in the document with the smallest id stays, null ids before others; chunks that differ in
+    white space at their ends alone are equal. A null text counts as empty. Rows that repeat an id and a
     text are one document to this rule and come out alike. Other columns are ignored.
     """
     texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .withColumn("version", F.xxhash64("text")))
-    repeated = (chunk_rows(texts, with_text=True).groupBy("body").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner"))
-                .where("n > 1").select(F.md5("body").alias("key"), "owner"))
-    cuts = (chunk_rows(texts, with_text=False).join(written(repeated, "repeated"), "key")
-            .groupBy("doc_id", "version")
-            .agg(F.collect_list(F.struct("place", "key", F.col("doc_id").eqNullSafe(F.col("owner")).alias("own"))).alias("cuts"))
-            .withColumnsRenamed({"doc_id": "of", "version": "of_version"}))
+    document = ["doc_id", "version"]
+    found = written(chunk_keys(texts), "chunks")
+    often = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Only chunks whose hash recurs are compared byte by byte.
+    suspects = written(found.join(often, "key"), "suspects")
+    spans = suspects.groupBy(*document).agg(F.collect_set(F.struct("start", "end", "key")).alias("spans"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(doc_id, version, span["key"], text[span["start"]:span["end"]].strip())
+                    for doc_id, version, text, spans in batch.itertuples(index=False, name=None) for span in spans]
+            yield pd.DataFrame(rows, columns=[*document, "key", "body"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    repeated = (with_document(texts, spans, "inner").select(*document, "text", "spans")
+                .mapInPandas(read, f"doc_id {kind}, version long, key binary, body string")
+                .groupBy("key", "body").agg(F.count("*").alias("n"), F.min(F.struct(*document)).alias("owner"))
+                .where("n > 1").select("key", "owner"))
+    cuts = (suspects.join(repeated, "key")
+            .groupBy(*document).agg(F.collect_set(F.struct("start", "end", "lines", "key", F.struct(*document).eqNullSafe(F.col("owner")).alias("own"))).alias("cuts")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, marks in zip(batch["doc_id"], batch["text"], batch["cuts"]):
-                if marks is None:
-                    rows.append((doc_id, text, len(line_ends(text)), 0, []))
-                    continue
-                parts, drop, seen = chunks(text), set(), set()
-                for mark in sorted(marks, key=lambda m: m["place"]):
+            for doc_id, text, marks in batch.itertuples(index=False, name=None):
+                left, at, lines, removed, seen = "", 0, 0, [], set()
+                for mark in sorted(marks if marks is not None else (), key=lambda mark: mark["start"]):
                     if not mark["own"] or mark["key"] in seen:
-                        drop.add(mark["place"])
+                        left, at, lines = left + text[at:mark["start"]], mark["end"], lines + mark["lines"]
+                        removed.append({"start": mark["start"], "end": mark["end"]})
                     seen.add(mark["key"])
-                left = "".join(text[a:b] for i, (a, b, _) in enumerate(parts) if i not in drop)
-                rows.append((doc_id, left, sum(n for *_, n in parts), sum(parts[i][2] for i in drop),
-                             [{"start": parts[i][0], "end": parts[i][1]} for i in sorted(drop)]))
+                rows.append((doc_id, left + text[at:], len(line_ends(text)), lines, removed))
             yield pd.DataFrame(rows, columns=["doc_id", "text", "n_lines", "removed_lines", "removed"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (texts.join(cuts, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
-            .select("doc_id", "text", "cuts")
+    return (with_document(texts, cuts, "left").select("doc_id", "text", "cuts")
             .mapInPandas(cut, f"doc_id {kind}, text string, n_lines long, removed_lines long, removed array<struct<start:long,end:long>>"))
 
 
+def with_document(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+    """``texts`` with what ``marks`` says about each document; null ids match."""
+    marks = marks.withColumnsRenamed({"doc_id": "of", "version": "of_version"})
+    return texts.join(marks, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), how)
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the passages that an earlier document has too."""
     return remove_repeated_chunks(spark.read.parquet(f"{root}/documents.parquet"))
