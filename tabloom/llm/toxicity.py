@@ -156,7 +156,8 @@ def term_counts(examples: DataFrame, wanted: set[str] | None = None) -> DataFram
                 n.update(terms)
                 if toxic:
                     bad.update(terms)
-            yield pd.DataFrame({"term": list(n), "n": list(n.values()), "bad": [bad[term] for term in n]})
+            # From rows, as an empty list of terms alone would pass for numbers.
+            yield pd.DataFrame([(term, times, bad[term]) for term, times in n.items()], columns=["term", "n", "bad"])
 
     return (examples.mapInPandas(count, "term string, n long, bad long")
             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
