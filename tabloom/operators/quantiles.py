@@ -1,75 +1,60 @@
-"""Exact quantiles of one very large group without holding it in one task.
+"""Exact quantiles from counts over value ranges.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer.  For a single global group at scale this selects the
-order statistics by refinement instead: approximate quantiles of the values
-inside the current bracket give candidate cut points, one counting pass
-finds the cut points around the wanted rank, and once the bracket holds few
-enough values they are collected and the rank is read off exactly.
+aggregation buffer.  Here equal values are counted first, the counts are
+dealt to ranges of about equal size, and running counts inside the ranges,
+shifted by the totals of the ranges before, give every value its ranks.  So
+one huge group, or hundreds of columns at once, spread over all tasks, and
+each sort can spill.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COLLECT_LIMIT = 200_000  # values small enough to finish on the driver
-CUTS = 256
+from tabloom.functions.columns import col
+from tabloom.operators.grouping import cumulative_before, quantile_bucket
+from tabloom.operators.reshape import melt
+from tabloom.session import stored
 
 
-def _select_rank(x: DataFrame, k: int) -> float:
-    """The k-th smallest value (0-based) of column ``x``.
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    out: str = "quantiles") -> DataFrame:
+    """(keys..., ``out``): an array with the quantile of ``value`` for each of ``probs``.
 
-    Invariant: the answer lies in [lo, hi) (hi may be open-ended) and
-    ``below`` values are smaller than lo.
+    Quantiles interpolate linearly between neighbouring values.  Nulls don't
+    count, and a group without other values has no row.  Keys are not null.
     """
-    lo, hi, below = None, None, 0
-    while True:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("x") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("x") < F.lit(hi))
-        part = x.filter(cond)
-        r = part.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx")).collect()[0]
-        if r["mn"] == r["mx"]:
-            return float(r["mn"])
-        if r["n"] <= COLLECT_LIMIT:
-            vals = sorted(v[0] for v in part.collect())
-            return float(vals[k - below])
-        probs = [i / CUTS for i in range(1, CUTS)]
-        cuts = sorted(set(part.agg(F.percentile_approx("x", probs, 10 * CUTS)).collect()[0][0]))
-        cuts = [c for c in cuts if c > r["mn"]]
-        counts = part.agg(*[F.count(F.when(F.col("x") < F.lit(c), 1)).alias(f"c{i}")
-                            for i, c in enumerate(cuts)]).collect()[0] if cuts else {}
-        new_lo, new_below, new_hi = r["mn"], below, hi
-        for i, c in enumerate(cuts):
-            lt = counts[f"c{i}"]
-            if below + lt <= k:
-                new_lo, new_below = c, below + lt
-            else:
-                new_hi = c
-                break
-        if new_lo == r["mn"] and new_hi == hi:
-            # No cut split the bracket: peel off the smallest value.
-            eq = part.filter(F.col("x") == F.lit(r["mn"])).count()
-            if k - below < eq:
-                return float(r["mn"])
-            new_below = below + eq
-            new_lo = part.filter(F.col("x") > F.lit(r["mn"])).agg(F.min("x")).collect()[0][0]
-        lo, hi, below = new_lo, new_hi, new_below
+    keys = list(keys)
+    counts = stored(df.select(*[col(k) for k in keys], col(value).cast("double").alias("_x")).where("_x is not null")
+                    .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_n")), "counts")
+    ranked = cumulative_before(quantile_bucket(counts, keys, "_x"), keys, [F.col("_x")], F.col("_n"), F.col("_qb"), "_before")
+    totals = counts.groupBy(*keys).agg((F.sum("_n") - 1).alias("_last"))
+    ranked = ranked.join(totals, keys) if keys else ranked.join(F.broadcast(totals))  # one row without keys
+
+    def place(prob: Column) -> Column:
+        return prob * F.col("_last")
+
+    # A quantile lies on one value or between two, found by their ranks.
+    wanted = F.filter(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)]),
+                      lambda q: (F.floor(place(q["p"])) < F.col("_before") + F.col("_n")) & (F.ceil(place(q["p"])) >= F.col("_before")))
+    ends = ranked.select(*keys, "_x", "_last", F.explode(wanted).alias("_q"))
+    low, share = F.min("_x"), place(F.col("_q.p")) - F.floor(place(F.col("_q.p")))
+    each = ends.groupBy(*keys, "_q").agg((low + (F.max("_x") - low) * F.first(share)).alias("_v"))
+    inner = F.array_sort(F.collect_list(F.struct("_q.i", "_v")))  # one entry for each of probs
+    found = each.groupBy(*keys).agg(F.transform(inner, lambda e: e["_v"]).alias(out))
+    return stored(found if keys else found.where(F.size(out) > 0), "quantiles")  # small, and often read more than once
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """The quantiles of each column, all columns in one pass; nulls for a column without values."""
+    found = group_quantiles(melt(df, [], list(columns), "column", "value"), ["column"], "value", probs)
+    return {c: [None] * len(probs) for c in columns} | {r["column"]: r["quantiles"] for r in found.collect()}
 
 
 def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
     """Quantile q with linear interpolation between order statistics."""
-    x = df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    n = x.count()
-    if n == 0:
-        return None
-    pos = (n - 1) * q
-    lo_k, hi_k = math.floor(pos), math.ceil(pos)
-    a = _select_rank(x, lo_k)
-    b = a if hi_k == lo_k else _select_rank(x, hi_k)
-    return a + (b - a) * (pos - lo_k)
+    return column_quantiles(df, [column], [q])[column][0]

@@ -21,7 +21,7 @@ def melt(df: DataFrame, id_cols: Sequence[str], value_cols: Sequence[str],
     """
     cast = df.selectExpr(*[quoted(c) for c in id_cols],
                          *[f"CAST({quoted(c)} AS {value_type}) AS {quoted(c)}" for c in value_cols])
-    return cast.unpivot(list(id_cols), list(value_cols), var_name, value_name)
+    return cast.unpivot([quoted(c) for c in id_cols], [quoted(c) for c in value_cols], var_name, value_name)
 
 
 def crosstab(df: DataFrame, row: str, column: str, levels: Sequence[str] | None = None) -> DataFrame:

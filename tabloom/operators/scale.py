@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import col, fit_scalars
+from tabloom.operators.quantiles import column_quantiles
 from tabloom.operators.reshape import melt
 
 
@@ -53,13 +54,7 @@ class RobustScaler:
         self.scale: dict[str, float] = {}
 
     def fit(self, df: DataFrame) -> "RobustScaler":
-        aggs = []
-        for i, c in enumerate(self.cols):
-            x = col(c).cast("double")
-            aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"))
-        r = fit_scalars(df, *aggs)
-        for i, c in enumerate(self.cols):
-            q1, med, q3 = r[f"q{i}"]
+        for c, (q1, med, q3) in column_quantiles(df, self.cols, [0.25, 0.5, 0.75]).items():
             self.center[c] = med
             self.scale[c] = (q3 - q1) if q3 != q1 else 1.0
         return self

@@ -14,6 +14,7 @@ from tabloom.operators.bayes import GaussianNB
 from tabloom.operators.encode import woe_table
 from tabloom.operators.grouping import quantile_bucket, rank_within
 from tabloom.operators.neighbors import features_array, knn_join, majority_vote
+from tabloom.operators.quantiles import column_quantiles
 from tabloom.operators.reshape import crosstab
 from tabloom.operators.scale import yeo_johnson_fit
 from tabloom.sources import read_table
@@ -120,8 +121,7 @@ FROM (SELECT count(x) AS n, avg(pow(x - mu, 2)) AS m2, avg(pow(x - mu, 3)) AS m3
 
 def bank_iqr_outlier_repair(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
     df = load(spark, root)
-    q = df.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(c)
-                 for c in ("duration", "campaign")]).collect()[0]
+    q = column_quantiles(df, ["duration", "campaign"], [0.25, 0.5, 0.75])
     out = [F.col("call_id")]
     for c in ("duration", "campaign"):
         q1, med, q3 = q[c]

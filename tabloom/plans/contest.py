@@ -17,6 +17,7 @@ from tabloom.operators import profile
 from tabloom.operators.bayes import BernoulliNB
 from tabloom.operators.encode import crossfit_target_encoding, frequency_table
 from tabloom.operators.grouping import cumulative_before, quantile_bucket, rank_within, top_n_per_group, unit_bucket
+from tabloom.operators.quantiles import group_quantiles
 from tabloom.operators.reshape import melt
 from tabloom.operators.sampling import sample_rows, stratified_folds
 from tabloom.sources import read_table
@@ -101,9 +102,10 @@ def contest_impute_values(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     if num:
         long = melt(train, [], num, "column", "value").filter(F.col("value").isNotNull())
-        parts.append(long.groupBy("column").agg(
-            F.count(F.lit(1)).alias("non_null"), F.avg("value").alias("fill_mean"),
-            F.percentile("value", 0.5).alias("fill_median"), F.lit(None).cast("string").alias("fill_mode")))
+        means = long.groupBy("column").agg(F.count(F.lit(1)).alias("non_null"), F.avg("value").alias("fill_mean"))
+        parts.append(means.join(group_quantiles(long, ["column"], "value", [0.5]), "column").select(
+            "column", "non_null", "fill_mean", F.col("quantiles")[0].alias("fill_median"),
+            F.lit(None).cast("string").alias("fill_mode")))
     if cat:
         long = melt(train, [], cat, "column", "value", "string").filter(F.col("value").isNotNull())
         counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -140,10 +142,9 @@ def contest_rule_impute_plan(spark: SparkSession, root: str, k: float = 1.5) ->
     train = load(spark, root)
     num = [c for c in kept_columns(train, NUMERIC)]
     long = melt(train, [], num, "column", "value").filter(F.col("value").isNotNull())
-    stats = long.groupBy("column").agg(
-        F.min("value").alias("min"), F.percentile("value", 0.25).alias("q1"),
-        F.percentile("value", 0.75).alias("q3"), F.percentile("value", 0.5).alias("_median"),
-        F.avg("value").alias("_mean"))
+    q = group_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75]).select(
+        "column", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(["q1", "_median", "q3"])])
+    stats = long.groupBy("column").agg(F.min("value").alias("min"), F.avg("value").alias("_mean")).join(q, "column")
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select("column", (F.col("q1") - k * iqr).alias("_lo"), (F.col("q3") + k * iqr).alias("_hi"))
     outl = long.join(F.broadcast(fences), "column").groupBy("column").agg(
@@ -397,10 +398,12 @@ def contest_profile_report(spark: SparkSession, root: str) -> DataFrame:
     counts = text.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     per_col = counts.groupBy("column").agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("non_null"))
     top = top_n_per_group(counts, ["column"], [F.col("n").desc(), F.col("value")], 1, salt_cols=["value"])
-    num = melt(train, [], numeric, "column", "v").filter(F.col("v").isNotNull()).groupBy("column").agg(
+    long = melt(train, [], numeric, "column", "v").filter(F.col("v").isNotNull())
+    q = group_quantiles(long, ["column"], "v", [0.25, 0.5, 0.75]).select(
+        "column", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75"])])
+    num = long.groupBy("column").agg(
         F.avg("v").alias("mean"), F.when(F.count("v") >= 2, F.stddev_samp("v")).alias("std"),
-        F.min("v").alias("min"), F.percentile("v", 0.25).alias("p25"), F.percentile("v", 0.5).alias("p50"),
-        F.percentile("v", 0.75).alias("p75"), F.max("v").alias("max"))
+        F.min("v").alias("min"), F.max("v").alias("max")).join(q, "column")
     names = spark.createDataFrame([(c,) for c in cols], "column string")
     j = (names.join(per_col, "column", "left").join(num, "column", "left")
          .join(top.select("column", F.col("value").alias("top"), F.col("n").alias("top_count")), "column", "left"))

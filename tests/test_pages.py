@@ -2,7 +2,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tabloom.operators.quantiles import exact_quantile
 from tabloom.plans import pages
 from tests.conftest import assert_matches_sql
 
@@ -75,17 +74,3 @@ def test_forecast_design(spark, root):
     assert r is not None and all("|" in e for e in r.events)
     fut = df.groupBy("page_id").agg(F.sum(F.col("is_future").cast("int")).alias("f")).collect()
     assert all(x.f == 365 for x in fut)
-
-
-def test_exact_quantile_refines(spark):
-    from tabloom.operators import quantiles
-    old = quantiles.COLLECT_LIMIT
-    quantiles.COLLECT_LIMIT = 50
-    try:
-        rng = np.random.default_rng(1)
-        vals = np.concatenate([rng.normal(size=3000), np.zeros(500)])
-        df = spark.createDataFrame(pd.DataFrame({"x": vals}))
-        for q in (0.1, 0.5, 0.77):
-            assert abs(exact_quantile(df, "x", q) - np.quantile(vals, q)) < 1e-12
-    finally:
-        quantiles.COLLECT_LIMIT = old
