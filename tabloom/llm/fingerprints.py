@@ -8,6 +8,7 @@ a cosine) differ in about ``acos(c) / pi`` of the bits.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,10 +32,19 @@ def terms(text: Column) -> Column:
     return F.get(runs, 0)
 
 
-def simhash(texts: DataFrame) -> DataFrame:
+def word_terms(text: Column) -> Column:
+    """64 bits of the MD5 digest of every distinct word, so that only the vocabulary of a text counts."""
+    words = F.array_distinct(F.filter(F.split(text, "[ \t\n\r]+"), lambda x: x != ""))
+    half = lambda digest, start: F.conv(F.substring(digest, start, 8), 16, 10).cast("long")
+    return F.transform(F.transform(words, lambda x: F.md5(x.cast("binary"))),
+                       lambda digest: F.shiftleft(half(digest, 1), 32).bitwiseOR(half(digest, 9)))
+
+
+def simhash(texts: DataFrame, terms: Callable[[Column], Column] = terms) -> DataFrame:
     """Replace the column ``text`` by ``fingerprint``, a long.
 
-    The other columns are kept and should be small. Equal texts have equal fingerprints;
+    ``terms`` gives the hashes that vote for a text; a text without any has no row. The
+    other columns are kept and should be small. Equal texts have equal fingerprints;
     null counts as empty. Every row is counted for itself, repeated rows too. Bits with a
     tie are 0. Up to 2**32 words per text are counted exactly.
     """
@@ -88,6 +98,26 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
             .select("query", "fingerprint", F.bit_count(differ).alias("distance")))
 
 
+def near_documents(docs: DataFrame, radius: int = 6, blocks: int = 8) -> DataFrame:
+    """All ordered pairs of documents whose vocabularies have fingerprints at most ``radius`` bits apart.
+
+    (doc_id, near_id, distance). Null texts and texts without words match nothing, repeated
+    rows count once, and a row without an id isn't listed. More ``blocks`` make more tables
+    with fewer candidates each, which pays for larger corpora.
+    """
+    prints = written(simhash(docs.where("doc_id is not null").select("doc_id", "text"), word_terms).distinct(), "vocabularies")
+    pairs = written(near_fingerprints(prints, prints, radius, blocks), "near")
+    own = prints.select("doc_id", F.col("fingerprint").alias("query"))
+    near = prints.select(F.col("doc_id").alias("near_id"), "fingerprint")
+    return (pairs.join(own, "query").join(near, "fingerprint").where("doc_id != near_id")
+            .select("doc_id", "near_id", F.col("distance").cast("int").alias("distance")))
+
+
+def near_fingerprint_search(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, all others with nearly the same words."""
+    return near_documents(spark.read.parquet(f"{root}/documents.parquet"))
+
+
 def following(ids: DataFrame) -> DataFrame:
     """Add ``next_id`` to ``ids`` (doc_id, ...): the next larger id, and for the last the first."""
     ranged = written(ids.where("doc_id is not null").repartitionByRange("doc_id")
