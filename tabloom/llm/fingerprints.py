@@ -1,7 +1,8 @@
 """SimHash fingerprints: near texts get fingerprints that differ in few bits.
 
 Every run of five words votes on the 64 bits of the fingerprint with the bits of its
-hash, once for each time it occurs. Two texts that share a part ``c`` of their runs (as
+hash. A run that comes back weighs twice, however often it does, so that one repeated
+word can't outvote the rest of a text. Two texts that share a part ``c`` of their runs (as
 a cosine) differ in about ``acos(c) / pi`` of the bits.
 """
 
@@ -24,12 +25,13 @@ PAIR = 0x0000000100000001
 
 
 def terms(text: Column) -> Column:
-    """Hashes of all runs of five words; a shorter text is one run."""
+    """A hash for every word together with the up to four words before it; those that come back vote twice."""
     words = F.transform(F.split(F.trim(F.lower(text)), r"\s+"), lambda x: F.xxhash64(x))
     # The outer array has one element, which names the words so that they are split once.
     runs = F.transform(F.array(words), lambda w: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - WORDS + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, WORDS))))
-    return F.get(runs, 0)
+        F.sequence(F.lit(1), F.size(w)), lambda i: F.xxhash64(F.slice(w, F.greatest(i - WORDS + 1, F.lit(1)), F.least(i, F.lit(WORDS))))))
+    again = lambda run: F.array_distinct(F.filter(run, lambda x, i: (i > 0) & (x == F.get(run, i - 1))))
+    return F.get(F.transform(F.transform(runs, lambda run: F.sort_array(run)), lambda run: F.concat(F.array_distinct(run), again(run))), 0)
 
 
 def word_terms(text: Column) -> Column:

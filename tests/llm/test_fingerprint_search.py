@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from tabloom.llm.fingerprints import near_documents
+from tabloom.llm.fingerprints import fingerprinted_documents, near_documents
 
 
 def fingerprint(text: str) -> int | None:
@@ -36,3 +36,22 @@ def test_near_documents_match_brute_force(spark):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert len({d for *_, d in want}) > 4
     assert near_documents(docs.where("false")).isEmpty()
+
+
+def test_edited_documents_stay_near(spark, tmp_path):
+    """The report on edited texts: what it exchanges, and that one word repeated for a quarter of a text doesn't take over."""
+    rng = np.random.default_rng(6)
+    prose = [" ".join(f"w{w}" for w in rng.integers(0, 900, 300)) for _ in range(6)]
+    texts = {3: prose[0], 5: "again " * 400, 8: prose[1], 9: None, 12: "a few short words make up this one", 20: prose[2], 21: prose[2]}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in fingerprinted_documents(spark, str(tmp_path)).collect()}
+    assert set(got) == set(texts)
+    ids = sorted(texts)
+    for doc_id, after in zip(ids, ids[1:] + ids[:1]):
+        text, following = texts[doc_id] or "", texts[after] or ""
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + following[:cut]
+        assert got[doc_id].n_chars == len(text)
+        assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+    assert all(got[i].near_edited > 0.5 > got[i].near_next for i in (3, 8, 12))
+    assert got[20].fingerprint == got[21].fingerprint and got[20].near_next == 1
