@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import clip, col, count_true, fit_scalars, safe_div, safe_log
 from tabloom.operators import profile
 from tabloom.operators.grouping import cumulative_before, quantile_bucket
+from tabloom.operators.information import mutual_information
 from tabloom.operators.linear import LinearRegression
 from tabloom.operators.reshape import melt
 from tabloom.operators.scale import RobustScaler, StandardScaler
@@ -260,63 +261,8 @@ def housing_local_outlier_factor(spark: SparkSession, root: str, k: int = 20) ->
                       safe_div(F.col("_ml"), F.col("lrd")).alias("lof"))
 
 
-def digamma_int(n: F.Column) -> F.Column:
-    """Digamma of a positive integer: exact harmonic form for small n, the
-    asymptotic series from 6 on (error below 1e-8)."""
-    euler = 0.5772156649015329  # the Euler-Mascheroni constant
-    exact = {1: -euler}
-    h = 0.0
-    for m in range(2, 7):
-        h += 1.0 / (m - 1)
-        exact[m] = h - euler
-    x = n.cast("double")
-    asym = F.log(x) - 1 / (2 * x) - 1 / (12 * x * x) + 1 / (120 * F.pow(x, 4)) - 1 / (252 * F.pow(x, 6))
-    expr = F.when(n >= 7, asym)
-    for m, v in exact.items():
-        expr = expr.when(n == m, F.lit(v))
-    return expr
-
-
 def housing_mutual_information(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Kraskov k-neighbour estimate of I(feature; MedHouseVal) in nats.
-
-    Per feature: Chebyshev distance eps to the k-th neighbour in the joint
-    (x, y) space, then counts of points strictly within eps on each axis.
-    """
-    from tabloom.operators.neighbors import knn_join, radius_counts
-    df = load(spark, root)
-    s = fit_scalars(df, *[F.avg(c).alias(f"m_{c}") for c in FEATURES + [LABEL]],
-                    *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES + [LABEL]], F.count(F.lit(1)).alias("n"))
-    z = {c: (F.col(c) - F.lit(s[f"m_{c}"])) / F.lit(s[f"s_{c}"] or 1.0) for c in FEATURES + [LABEL]}
-    recs = [F.struct(F.lit(f).alias("feature"), z[f].alias("x")) for f in FEATURES]
-    pts = df.select("block_id", z[LABEL].alias("y"), F.explode(F.array(*recs)).alias("r")).select(
-        "r.feature", "block_id", "r.x", "y").withColumn("features", F.array("x", "y"))
-    nn = knn_join(pts, pts, k, "block_id", "block_id", "features", p=float("inf"), exclude_self=True,
-                  by=["feature"])
-    eps = nn.filter(F.col("rank") == k).select("feature", F.col("query_id").alias("block_id"),
-                                                F.col("distance").alias("eps"))
-    p = pts.join(eps, ["feature", "block_id"])
-    counts = []
-    for axis in ("x", "y"):
-        # Points strictly within eps on this axis: below(x + eps) - at_most(x - eps), less the point
-        # itself.  A zero eps (repeated points) counts the points equal to it instead.
-        plus = p.select("feature", "block_id", (F.col(axis) + F.col("eps")).alias("_t"))
-        minus = p.select("feature", "block_id", (F.col(axis) - F.col("eps")).alias("_t"))
-        c_plus = radius_counts(pts, plus, ["feature"], axis, "_t", "block_id").select(
-            "feature", "block_id", F.col("below").alias("_bp"))
-        c_minus = radius_counts(pts, minus, ["feature"], axis, "_t", "block_id").select(
-            "feature", "block_id", F.col("at_most").alias("_am"))
-        inside = (F.when(F.col("eps") > 0, F.col("_bp") - F.col("_am"))
-                  .otherwise(F.col("_am") - F.col("_bp")) - 1)
-        counts.append(c_plus.join(c_minus, ["feature", "block_id"]).join(eps, ["feature", "block_id"]).select(
-            "feature", "block_id", inside.alias(f"n{axis}")))
-    j = counts[0].join(counts[1], ["feature", "block_id"])
-    n = s["n"]
-    const = F.lit(0.0)
-    mi = j.groupBy("feature").agg(F.avg(digamma_int(F.col("nx") + 1)).alias("_ax"),
-                                  F.avg(digamma_int(F.col("ny") + 1)).alias("_ay"))
-    psi_n = digamma_int(F.lit(n))
-    psi_k = digamma_int(F.lit(k))
-    mi = mi.select("feature", F.greatest(psi_n + psi_k - F.col("_ax") - F.col("_ay") + const, F.lit(0.0)).alias("mi"))
-    w = Window.orderBy(F.col("mi").desc(), F.col("feature"))
+    """How much each feature tells about the house value, largest first."""
+    mi = mutual_information(load(spark, root), LABEL, FEATURES, k=k)
+    w = Window.orderBy(F.col("mi").desc(), F.col("feature"))  # one row a feature
     return mi.select("feature", "mi", F.row_number().over(w).cast("int").alias("rank"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import clip, safe_div
 from tabloom.operators import metrics, profile
 from tabloom.operators.encode import ordinal_by_ranking
+from tabloom.operators.information import mutual_information
 from tabloom.operators.quantiles import exact_quantile
 from tabloom.operators.reshape import pivot_table
 from tabloom.sources import read_table
@@ -242,3 +243,11 @@ SELECT Item_Type, CAST(Outlet_Establishment_Year // 10 * 10 AS VARCHAR) || 's' A
   avg(Item_Outlet_Sales) FILTER (NOT low AND Outlet_Type = 'Supermarket Type3') AS high_type3
 FROM s GROUP BY ALL
 """
+
+
+def sales_mutual_information(spark: SparkSession, root: str) -> DataFrame:
+    """How much every item and outlet column tells about the sales; the year of opening is a category."""
+    df = load(spark, root).withColumns({"Item_Visibility": F.nullif(F.col("Item_Visibility"), F.lit(0.0)),
+                                        "Item_Fat_Content": unify_fat_content(F.col("Item_Fat_Content"))})
+    numbers = [c for c, kind in df.dtypes if kind == "double" and c != LABEL]
+    return mutual_information(df, LABEL, numbers, [c for c in df.columns if c not in (*numbers, LABEL)])

@@ -42,3 +42,22 @@ def test_trend_fit(spark, root):
         assert np.allclose([r.c0, r.c1, r.c2], [c0, c1, c2], rtol=1e-5, atol=1e-8)
         res = y - np.polyval([c2, c1, c0], x)
         assert abs(r.r2_quadratic - (1 - (res ** 2).sum() / ((y - y.mean()) ** 2).sum())) < 1e-6
+
+
+def test_mutual_information_of_categories(spark, root):
+    """Against all pairs: levels seen once are left out, spellings of a level are merged."""
+    got = {r.feature: r.mi for r in sales.sales_mutual_information(spark, root).collect()}
+    table = pd.read_parquet(f"{root}/store_sales.parquet")
+    table["Item_Fat_Content"] = table.Item_Fat_Content.replace({"LF": "Low Fat", "low fat": "Low Fat", "reg": "Regular"})
+    assert set(got) == set(table.columns) - {"Item_Outlet_Sales"} and all(v is None or v >= 0 for v in got.values())
+    psi = lambda n: sum(1 / i for i in range(1, int(n))) - 0.5772156649015329
+    for c in ("Outlet_Type", "Outlet_Establishment_Year", "Item_Fat_Content", "Outlet_Size", "Item_Identifier"):
+        rows = table[[c, "Item_Outlet_Sales"]].dropna()
+        rows = rows[rows.groupby(c)[c].transform("size") > 1]
+        y, terms = rows.Item_Outlet_Sales.to_numpy(), []
+        for level, value in zip(rows[c], y):
+            own = np.sort(abs(y[(rows[c] == level).to_numpy()] - value))[1:]
+            k = min(3, len(own))
+            m = (abs(y - value) < own[k - 1]).sum() if own[k - 1] > 0 else (y == value).sum()
+            terms.append(psi(k) - psi(len(own) + 1) - psi(m))
+        assert abs(got[c] - max(0, psi(len(y)) + np.mean(terms))) < 0.005, c
