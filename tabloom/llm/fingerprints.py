@@ -81,6 +81,7 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
     ``radius`` changed bits touch ``radius`` blocks at most, the others are equal. There is
     one table for each choice of ``blocks - radius`` blocks, and fingerprints meet where all
     chosen blocks are equal. A pair is reported from the first table in which it meets.
+    The tables are merged, never broadcast: they hold every fingerprint many times over.
     """
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     masks = []
@@ -95,7 +96,7 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
 
     differ = F.col("query").bitwiseXOR(F.col("fingerprint"))
     first = F.array_min(F.transform(F.filter(tables, lambda t: differ.bitwiseAND(t["mask"]) == 0), lambda t: t["table"]))
-    return (permuted(queries, "query").join(permuted(fingerprints, "fingerprint"), ["table", "key"])
+    return (permuted(queries, "query").join(permuted(fingerprints, "fingerprint").hint("merge"), ["table", "key"])
             .where((F.bit_count(differ) <= radius) & (F.col("table") == first))
             .select("query", "fingerprint", F.bit_count(differ).alias("distance")))
 
@@ -111,7 +112,8 @@ def near_documents(docs: DataFrame, radius: int = 6, blocks: int = 8) -> DataFra
     pairs = written(near_fingerprints(prints, prints, radius, blocks), "near")
     own = prints.select("doc_id", F.col("fingerprint").alias("query"))
     near = prints.select(F.col("doc_id").alias("near_id"), "fingerprint")
-    return (pairs.join(own, "query").join(near, "fingerprint").where("doc_id != near_id")
+    # Files of fingerprints are small, but not the rows in memory, so these joins merge too.
+    return (pairs.join(own.hint("merge"), "query").join(near.hint("merge"), "fingerprint").where("doc_id != near_id")
             .select("doc_id", "near_id", F.col("distance").cast("int").alias("distance")))
 
 

@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from tabloom.llm.fingerprints import fingerprinted_documents, near_documents
+from tabloom.llm.fingerprints import fingerprinted_documents, near_documents, near_fingerprints
 
 
 def fingerprint(text: str) -> int | None:
@@ -38,6 +38,15 @@ def test_near_documents_match_brute_force(spark):
     assert near_documents(docs.where("false")).isEmpty()
 
 
+def test_search_broadcasts_no_table(spark, capsys):
+    """Block tables and documents grow with the corpus, so none is gathered by the driver."""
+    prints = spark.range(100).withColumnRenamed("id", "fingerprint")
+    near_fingerprints(prints, prints).explain()
+    near_documents(spark.createDataFrame([(1, "a b"), (2, "b a")], "doc_id long, text string")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 3 and "Broadcast" not in plans
+
+
 def test_edited_documents_stay_near(spark, tmp_path):
     """The report on edited texts: what it exchanges, and that one word repeated for a quarter of a text doesn't take over."""
     rng = np.random.default_rng(6)
