@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import col
-from tabloom.operators.neighbors import knn_join, radius_counts
+from tabloom.operators.grouping import cumulative_before, quantile_bucket
+from tabloom.operators.neighbors import knn_join
 from tabloom.operators.reshape import melt
 from tabloom.operators.scale import StandardScaler
 from tabloom.session import stored
@@ -30,18 +31,19 @@ def digamma_int(n: Column) -> Column:
     return expr
 
 
-def rows_within(points: DataFrame, radii: DataFrame, axis: str) -> DataFrame:
+def rows_within(placed: DataFrame, axis: str) -> DataFrame:
     """(feature, row, n_<axis>): rows of the feature nearer than ``eps`` on one axis, the row itself included.
 
-    An ``eps`` of 0 (repeated points) counts the equal rows instead.
+    An ``eps`` of 0 (repeated points) counts the equal rows instead. Each row's two ends are
+    sorted in among the values: the upper end before equal values, the lower one after them.
     """
-    key = ["feature", "row"]
-    p = points.join(radii, key)
-    above = radius_counts(points, p.select(*key, (F.col(axis) + F.col("eps")).alias("_t")), ["feature"], axis, "_t", "row")
-    under = radius_counts(points, p.select(*key, (F.col(axis) - F.col("eps")).alias("_t")), ["feature"], axis, "_t", "row")
-    inside = F.when(F.col("eps") > 0, F.col("_below") - F.col("_upto")).otherwise(F.col("_upto") - F.col("_below"))
-    return (above.select(*key, F.col("below").alias("_below")).join(under.select(*key, F.col("at_most").alias("_upto")), key)
-            .join(radii, key).select(*key, inside.alias(f"n_{axis}")))
+    value, eps = F.col(axis), F.col("eps")
+    mark = lambda at, kind: F.struct(at.alias("_at"), F.lit(kind).alias("_kind"), F.lit(int(kind == 1)).alias("_w"))
+    marks = placed.select("feature", "row", F.inline(F.array(mark(value + eps, 0), mark(value, 1), mark(value - eps, 2)))).where("_at is not null")
+    marks = stored(quantile_bucket(stored(marks, "marks"), ["feature"], "_at"), "marks")
+    ends = cumulative_before(marks, ["feature"], [F.col("_at"), F.col("_kind")], F.col("_w"), F.col("_qb"), "_before").where("_kind != 1")
+    upper, lower = (F.max(F.when(F.col("_kind") == kind, F.col("_before"))) for kind in (0, 2))
+    return ends.groupBy("feature", "row").agg(F.abs(upper - lower).alias(f"n_{axis}"))
 
 
 def _continuous(points: DataFrame, k: int) -> DataFrame:
@@ -49,18 +51,43 @@ def _continuous(points: DataFrame, k: int) -> DataFrame:
     placed = points.withColumn("features", F.array("x", "y"))
     near = knn_join(placed, placed, k, "row", "row", p=float("inf"), exclude_self=True, by=["feature"])
     radii = stored(near.where(F.col("rank") == k).select("feature", F.col("query_id").alias("row"), F.col("distance").alias("eps")), "radii")
-    both = rows_within(points, radii, "x").join(rows_within(points, radii, "y"), ["feature", "row"])
+    placed = stored(points.join(radii, ["feature", "row"], "left"), "placed")
+    both = rows_within(placed, "x").join(rows_within(placed, "y"), ["feature", "row"])
     return both.groupBy("feature").agg((digamma_int(F.count("*")) + digamma_int(F.lit(k)) - F.avg(digamma_int(F.col("n_x")))
                                         - F.avg(digamma_int(F.col("n_y")))).alias("mi"), F.count("*").alias("n"))
 
 
+def level_distances(points: DataFrame, k: int) -> DataFrame:
+    """(feature, row, eps): distance in y to the k-th nearest other row of the same feature and level x.
+
+    With fewer other rows it is the distance to the farthest. In the order of y, the k nearest
+    rows are among the k before and the k after. Levels are sorted in ranges of y, so that a
+    frequent one spreads over tasks; the rows at the ends of the ranges are then sorted together.
+    """
+    level = ["feature", "x"]
+
+    def beside(window: Window) -> list[Column]:
+        return [F.array(*[step("y", i).over(window) for i in range(1, k + 1)]) for step in (F.lag, F.lead)]
+
+    ranges = quantile_bucket(points.select(*level, "row", "y"), ["feature"], "y")
+    before, after = beside(Window.partitionBy(*level, "_qb").orderBy("y", "row"))
+    inside = stored(ranges.select(*level, "row", "y", before.alias("before"), after.alias("after")), "ranges")
+    starts, ends = F.col("before")[k - 1].isNull(), F.col("after")[k - 1].isNull()
+    before, after = beside(Window.partitionBy(*level).orderBy("y", "row"))
+    outer = inside.where(starts | ends).select(*level, "row", "y", F.when(starts, before).otherwise(F.col("before")).alias("before"),
+                                               F.when(ends, after).otherwise(F.col("after")).alias("after"))
+    others = F.filter(F.concat("before", "after"), lambda y: y.isNotNull())
+    away = F.sort_array(F.transform(others, lambda y: F.abs(y - F.col("y"))))
+    return (inside.where(~(starts | ends)).unionByName(outer).select("feature", "row", away.alias("away"))
+            .select("feature", "row", F.get("away", F.least(F.lit(k), F.size("away")) - 1).alias("eps")))
+
+
 def _discrete(points: DataFrame, k: int) -> DataFrame:
     """Ross's estimate from the distance in y to the k-th neighbour of the same level; single levels are left out."""
     levels = points.groupBy("feature", "x").agg(F.count("*").alias("n_level")).where("n_level > 1")
-    points = stored(points.join(levels, ["feature", "x"]).withColumn("features", F.array("y")), "levels")
-    near = knn_join(points, points, k, "row", "row", exclude_self=True, by=["feature", "x"])
-    radii = stored(near.groupBy("feature", F.col("query_id").alias("row")).agg(F.max("distance").alias("eps")), "radii")
-    each = points.join(rows_within(points, radii, "y"), ["feature", "row"])
+    points = stored(points.join(levels, ["feature", "x"]), "levels")
+    placed = stored(points.join(level_distances(points, k), ["feature", "row"]), "placed")
+    each = placed.join(rows_within(placed, "y"), ["feature", "row"])
     own = digamma_int(F.least(F.lit(k), F.col("n_level") - 1)) - digamma_int(F.col("n_level")) - digamma_int(F.col("n_y"))
     return each.groupBy("feature").agg((digamma_int(F.count("*")) + F.avg(own)).alias("mi"), F.count("*").alias("n"))
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tabloom.operators.information import level_distances
 from tabloom.plans import housing, small_tables
 
 
@@ -64,3 +65,16 @@ def test_mutual_information_brute_force(spark, root):
         # Boundary ties round differently in threshold form; the estimate allows 0.02 + 5%.
         assert math.isclose(got[f], max(mi, 0), abs_tol=0.005), (f, got[f], mi)
     assert max(got, key=got.get) == "MedInc"
+
+
+def test_level_distances_brute_force(spark):
+    """One frequent level that is sorted in many ranges, many levels of a few rows, and repeated numbers."""
+    rng = np.random.default_rng(2)
+    rows = pd.DataFrame({"feature": "a", "x": np.where(rng.random(1500) < 0.6, "all", rng.integers(0, 150, 1500).astype(str)),
+                         "row": range(1500), "y": np.round(rng.normal(size=1500), 2)})
+    rows = rows[rows.groupby("x").x.transform("size") > 1]
+    got = level_distances(spark.createDataFrame(rows), 3).toPandas().set_index("row").eps
+    assert len(got) == len(rows)
+    for x, level in rows.groupby("x"):
+        away = np.sort(abs(level.y.to_numpy()[:, None] - level.y.to_numpy()), axis=1)[:, 1:]
+        assert np.allclose(got.loc[level.row], away[:, min(3, len(level) - 1) - 1]), x
