@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tabloom.operators.information import level_distances
+from tabloom.operators.information import level_distances, rows_within
 from tabloom.plans import housing, small_tables
 
 
@@ -78,3 +78,14 @@ def test_level_distances_brute_force(spark):
     for x, level in rows.groupby("x"):
         away = np.sort(abs(level.y.to_numpy()[:, None] - level.y.to_numpy()), axis=1)[:, 1:]
         assert np.allclose(got.loc[level.row], away[:, min(3, len(level) - 1) - 1]), x
+
+
+def test_rows_within_brute_force(spark):
+    """Counts around repeated numbers, where some rows have no distance and some a distance of 0."""
+    rng = np.random.default_rng(3)
+    y, eps = rng.integers(0, 60, 800) / 4, rng.integers(0, 5, 800) / 4
+    rows = [("a", i, float(v), None if i % 9 == 0 else float(e)) for i, (v, e) in enumerate(zip(y, eps))]
+    got = {r.row: r.n_y for r in rows_within(spark.createDataFrame(rows, "feature string, row long, y double, eps double"), "y").collect()}
+    for i in range(800):
+        near = abs(y - y[i]) < eps[i] if eps[i] else y == y[i]
+        assert got.get(i) == (None if i % 9 == 0 else near.sum())
