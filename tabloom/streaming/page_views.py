@@ -10,23 +10,20 @@ same partitions, so a stop at any point is resumed by starting after the
 last committed day, without double counting.
 
 ``site_daily_stream`` reads the feed with Structured Streaming in arrival
-order.  A stateful operator keyed by (page_id, ds) keeps the counted record
-and emits count changes when a restatement or late row replaces it; state
-is dropped 100 days after its day.  Each micro-batch folds the changes into
-a versioned (site, ds) totals table and logs its epoch, so a restarted
-query neither loses nor double counts a batch.
+order.  Each micro-batch stores its latest record per (page_id, ds), compares
+it with those of earlier batches, and folds the changes into a versioned
+(site, ds) totals table.  Both tables are keyed by the batch and a log names
+the finished ones, so a restarted query neither loses nor double counts a batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import math
+import time
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabloom.operators import timeseries as ts
 from tabloom.plans.pages import KEY, PAGE_VIEWS_SCHEMA, clean_site, is_valid
@@ -112,93 +109,92 @@ def merge_job(spark: SparkSession, feed_path: str, target: str, first_day: str |
 
 # Streaming --------------------------------------------------------------
 
-STATE_SCHEMA = T.StructType([T.StructField("recorded_at", T.TimestampNTZType()), T.StructField("views", T.LongType()),
-                             T.StructField("site", T.StringType())])
-CHANGE_SCHEMA = T.StructType([T.StructField("site", T.StringType()), T.StructField("ds", T.DateType()),
-                              T.StructField("d_views", T.LongType()), T.StructField("d_pages", T.LongType())])
-HORIZON_DAYS = 100  # no row arrives later than this after its day
-
-
-def _count_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest valid record of one (page_id, ds); emit the change to
-    its (site, ds) totals when a later record replaces it."""
-    _, ds = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values("recorded_at").iloc[-1]
-        if best is None or top["recorded_at"] > best[0]:
-            best = (top["recorded_at"].to_pydatetime() if hasattr(top["recorded_at"], "to_pydatetime")
-                    else top["recorded_at"], int(top["views"]), str(top["site"]))
-    if best is not None and (old is None or best[0] > old[0]):
-        rows = []
-        if old is not None:
-            rows.append((old[2], ds, -int(old[1]), -1))
-        rows.append((best[2], ds, int(best[1]), 1))
-        state.update(best)
-        expire = dt.datetime.combine(ds, dt.time()) + dt.timedelta(days=HORIZON_DAYS)
-        expire_ms = int(expire.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-        state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(rows, columns=["site", "ds", "d_views", "d_pages"])
+ROWS_PER_FILE = 1_000_000
 
 
 class SiteTotalsSink:
-    """Versioned (site, ds) totals with an epoch log for exactly-once folds."""
+    """Counted records and versioned (site, ds) totals, with a log of the finished
+    epochs for exactly-once folds."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark, self.target = spark, target.rstrip("/")
         self.log = f"{self.target}/epochs"
+        self._done: list[int] | None = None  # the log, read once
 
     def _epochs(self) -> list[int]:
-        if not _exists(self.spark, self.log):
-            return []
-        return sorted(r["epoch"] for r in self.spark.read.parquet(self.log).collect())
+        if self._done is None:
+            log = self.spark.read.schema("epoch long").parquet(self.log).collect() if _exists(self.spark, self.log) else []
+            self._done = sorted(r["epoch"] for r in log)
+        return self._done
 
-    def totals(self) -> DataFrame:
-        epochs = self._epochs()
+    def _read(self, table: str, epochs: list[int], schema: str) -> DataFrame:
         if not epochs:
-            return self.spark.createDataFrame([], "site string, ds date, views long, pages long")
-        return self.spark.read.parquet(f"{self.target}/totals/epoch={epochs[-1]}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.target}/{table}/epoch={e}" for e in epochs])
+
+    def _counted(self, epochs: list[int]) -> DataFrame:
+        return self._read("counted", epochs, "page_id long, ds date, recorded_at timestamp_ntz, views long, site string")
+
+    def _totals(self, epochs: list[int]) -> DataFrame:
+        return self._read("totals", epochs[-1:], "site string, ds date, views long, pages long")
 
-    def __call__(self, changes: DataFrame, epoch: int) -> None:
+    def totals(self) -> DataFrame:
+        return self._totals(self._epochs())
+
+    def _changes(self, epoch: int, done: list[int]) -> DataFrame:
+        """What the records of ``epoch`` add to the totals, and what those they replace take away."""
+        new = self._counted([epoch])
+        first, last = new.agg(F.min("ds"), F.max("ds")).first()
+        # The bounds let Parquet skip batches that arrived long after these days.
+        earlier = self._counted(done).filter(F.col("ds").between(F.lit(first), F.lit(last)))
+        old = ts.latest_per_key(earlier.join(new.select(*KEY), KEY, "left_semi"), KEY, "recorded_at", ["views", "site"])
+        old = old.select(*KEY, F.struct("recorded_at", "views", "site").alias("old"))
+        counts = new.join(old, KEY, "left").filter(F.col("old").isNull() | (F.col("recorded_at") > F.col("old.recorded_at")))
+        added = F.struct("site", F.col("views").alias("d_views"), F.lit(1).alias("d_pages"))
+        taken = F.struct(F.col("old.site").alias("site"), (-F.col("old.views")).alias("d_views"), F.lit(-1).alias("d_pages"))
+        both = F.when(F.col("old").isNull(), F.array(added)).otherwise(F.array(added, taken))
+        return counts.select("ds", F.inline(both))
+
+    def __call__(self, valid: DataFrame, epoch: int) -> None:
         done = self._epochs()
         if epoch in done:
             return  # replayed batch: already folded in
-        delta = changes.groupBy("site", "ds").agg(F.sum("d_views").alias("dv"), F.sum("d_pages").alias("dp"))
-        merged = (self.totals().join(delta, ["site", "ds"], "full")
+        latest = ts.latest_per_key(valid, KEY, "recorded_at", ["views", "site"])
+        latest.write.mode("overwrite").parquet(f"{self.target}/counted/epoch={epoch}")
+        delta = self._changes(epoch, done).groupBy("site", "ds").agg(F.sum("d_views").alias("dv"), F.sum("d_pages").alias("dp"))
+        merged = (self._totals(done).join(delta, ["site", "ds"], "full")
                   .select("site", "ds", (F.coalesce("views", F.lit(0)) + F.coalesce("dv", F.lit(0))).alias("views"),
                           (F.coalesce("pages", F.lit(0)) + F.coalesce("dp", F.lit(0))).alias("pages")))
         merged.write.mode("overwrite").parquet(f"{self.target}/totals/epoch={epoch}")
-        self.spark.createDataFrame([(epoch,)], "epoch long").coalesce(1).write.mode("append").parquet(self.log)
-
-
-def stage_in_arrival_order(spark: SparkSession, feed: DataFrame, staging: str, chunk: str = "month") -> None:
-    """Write the feed as files in arrival order, one file per arrival period,
-    so a file stream replays it in the order rows were received."""
-    periods = sorted(r[0] for r in feed.select(F.date_trunc(chunk, "recorded_at").alias("p")).distinct().collect())
-    for i, p in enumerate(periods):
-        part = feed.filter(F.date_trunc(chunk, "recorded_at") == F.lit(p))
-        part.coalesce(1).write.mode("overwrite").parquet(f"{staging}/part={i:05d}")
+        self.spark.range(epoch, epoch + 1, numPartitions=1).toDF("epoch").write.mode("append").parquet(self.log)
+        self._done = [*done, epoch]
+
+
+def stage_in_arrival_order(spark: SparkSession, feed: DataFrame, staging: str, chunk: str = "month") -> int:
+    """Write the feed as files in arrival order, so a file stream replays it in the
+    order rows were received. Returns how many files hold about one arrival period."""
+    size = feed.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.date_trunc(chunk, "recorded_at")).alias("periods")).first()
+    periods = max(size["periods"], 1)
+    per_period = math.ceil(size["rows"] / periods / ROWS_PER_FILE) or 1
+    feed.repartitionByRange(periods * per_period, "recorded_at").write.mode("overwrite").parquet(staging)
+    # A file stream takes the oldest files first, but the tasks end in any order.
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")), key=lambda f: f.getName())
+    start = int(time.time()) - len(files)
+    for i, file in enumerate(files):
+        fs.setTimes(file, (start + i) * 1000, -1)
+    return per_period
 
 
 def site_daily_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                       files_per_trigger: int = 1) -> DataFrame:
     """Stream the staged feed to completion and return the site totals."""
     stream = (spark.readStream.schema(PAGE_VIEWS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(f"{source}/*"))
+              .option("recursiveFileLookup", "true").parquet(source))
     valid = stream.filter(is_valid(stream)).withColumn("site", clean_site(F.col("site")))
-    # Watermarks need a zoned timestamp; recorded_at is read as UTC.
-    valid = valid.withColumn("_event", F.col("recorded_at").cast("timestamp")).withWatermark(
-        "_event", f"{HORIZON_DAYS} days")
-    changes = valid.groupBy("page_id", "ds").applyInPandasWithState(
-        _count_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     sink = SiteTotalsSink(spark, target)
-    query = (changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = (valid.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return sink.totals().filter(F.col("pages") > 0)
@@ -224,5 +220,5 @@ def page_views_site_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     from tabloom.sources.tables import table_path
     feed = read_with_schema(spark, table_path(root, "page_views"), PAGE_VIEWS_SCHEMA)
     staging = scratch_path(spark, "page-views-arrivals")
-    stage_in_arrival_order(spark, feed, staging)
-    return site_daily_stream(spark, staging, scratch_path(spark, "site-totals"), scratch_path(spark, "site-stream-ckpt"))
+    files = stage_in_arrival_order(spark, feed, staging)
+    return site_daily_stream(spark, staging, scratch_path(spark, "site-totals"), scratch_path(spark, "site-stream-ckpt"), files)
