@@ -29,3 +29,9 @@ def test_group_quantiles(spark):
     assert all(np.allclose(r["quantiles"], want[r.a, r.b], atol=1e-12) for r in got)
     whole = group_quantiles(spark.createDataFrame(table), [], "x", PROBS).collect()
     assert len(whole) == 1 and np.allclose(whole[0]["quantiles"], np.quantile(table.x, PROBS), atol=1e-12)
+
+
+def test_weighted_rows_count_as_equal_rows(spark):
+    counted = spark.createDataFrame([("a", 1.0, 3), ("a", 5.0, 1), ("a", 5.0, 2), ("a", 9.0, 1), ("b", 2.0, 2)], "k string, x double, n long")
+    got = {r.k: r["quantiles"] for r in group_quantiles(counted, ["k"], "x", PROBS, weight="n").collect()}
+    assert np.allclose(got["a"], np.quantile([1, 1, 1, 5, 5, 5, 9], PROBS)) and got["b"] == [2.0] * len(PROBS)
