@@ -20,6 +20,7 @@ from tabloom.functions.columns import col, fit_scalars, safe_div
 from tabloom.functions.distributions import chi2_pvalue
 from tabloom.operators.grouping import top_n_per_group
 from tabloom.operators.reshape import melt
+from tabloom.session import stored
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.DecimalType)
 
@@ -136,13 +137,14 @@ def _pair_cells(df: DataFrame, cols: Sequence[str], null_as_level: bool = False)
     """Observed counts per (pair, level_a, level_b), rows with a null left out."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     structs = []
-    for a, b in pairs:
+    for i, (a, b) in enumerate(pairs):
         va, vb = col(a).cast("string"), col(b).cast("string")
-        structs.append(F.when(va.isNotNull() & vb.isNotNull(),
-                              F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                       va.alias("va"), vb.alias("vb"))))
-    exploded = df.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("c"))
-    return exploded.groupBy("c.a", "c.b", "c.va", "c.vb").agg(F.count(F.lit(1)).alias("o"))
+        structs.append(F.when(va.isNotNull() & vb.isNotNull(), F.struct(F.lit(i).alias("pair"), va.alias("va"), vb.alias("vb"))))
+    # Every row is counted once for each pair, so the pairs are named only after the count.
+    counts = (df.select(F.explode(F.array(*structs)).alias("c")).where("c is not null")
+              .groupBy("c.pair", "c.va", "c.vb").agg(F.count(F.lit(1)).alias("o")))
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    return counts.withColumn("_pair", names[F.col("pair")]).select("_pair.a", "_pair.b", "va", "vb", "o")
 
 
 def chi_square_pairs(df: DataFrame, cols: Sequence[str], yates: bool = True) -> DataFrame:
@@ -152,7 +154,7 @@ def chi_square_pairs(df: DataFrame, cols: Sequence[str], yates: bool = True) ->
     statistic follows from the margins, so a pair of high-cardinality columns
     never expands to its full r x k grid.
     """
-    cells = _pair_cells(df, cols)
+    cells = stored(_pair_cells(df, cols), "pair-cells")  # the margins read them again, and each row is in every pair
     ra = cells.groupBy("a", "b", "va").agg(F.sum("o").alias("ri"))
     cb = cells.groupBy("a", "b", "vb").agg(F.sum("o").alias("cj"))
     per_pair_r = ra.groupBy("a", "b").agg(F.count(F.lit(1)).alias("r"), F.sum("ri").alias("n"),
